@@ -17,7 +17,7 @@ PASS_TOKEN = "合格"
 
 def extract_part(c, prefix: str = "X", pattern: str = PART_CODE) -> Column:
     """Prefix plus the first part code in free text; NULL when there is none."""
-    return F.concat(F.lit(prefix), F.regexp_substr(as_col(c), pattern))
+    return F.concat(F.lit(prefix), F.regexp_substr(as_col(c), F.lit(pattern)))
 
 
 def prefix_part(c, starts: str = "QJ", prefix: str = "X") -> Column:

@@ -120,7 +120,7 @@ def label_number(c) -> Column:
 
     'Scriber No.8' gives '8'.
     """
-    return F.regexp_substr(as_col(c), r"(?<=\.)[0-9]+")
+    return F.regexp_substr(as_col(c), F.lit(r"(?<=\.)[0-9]+"))
 
 
 def plain_decimal_text(c, max_decimals: int = 17) -> Column:
