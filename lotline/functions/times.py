@@ -115,7 +115,7 @@ def bucket_start(ts, minutes: int) -> Column:
 
 def age_days(ts, as_of) -> Column:
     """floor((as_of - ts) / 1 day), a file age in whole days."""
-    micros = F.timestampdiff("MICROSECOND", as_col(ts), ts_lit(as_of))
+    micros = F.timestamp_diff("MICROSECOND", as_col(ts), ts_lit(as_of))
     return F.floor(micros / F.lit(86_400_000_000)).cast("int")
 
 

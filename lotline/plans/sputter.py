@@ -56,13 +56,16 @@ def keyed_serial(df: DataFrame) -> DataFrame:
 
 
 def bar_thickness(sputter: DataFrame, lots: DataFrame, mark) -> tuple[DataFrame, DataFrame]:
-    """(documents, rejects) of the bar-thickness job since ``mark`` (inclusive).
+    """(documents, rejects) of the bar-thickness job since ``mark`` (inclusive;
+    None publishes every row).
 
     Rows need a non-blank serial known to the lot master with a part number;
     a thickness that is not a plain number rejects the row. One document per
     (serial, start_time): the last row by (src_path, src_row) wins.
     """
-    recent = keyed_serial(sputter.filter(F.col("start_time") >= F.lit(to_datetime(mark)).cast("timestamp_ntz")))
+    if mark is not None:
+        sputter = sputter.filter(F.col("start_time") >= F.lit(to_datetime(mark)).cast("timestamp_ntz"))
+    recent = keyed_serial(sputter)
     typed = typed_sputter(enrich_lots(recent, lots))
     kept = typed.filter("ok")
     rejects = typed.filter(~F.col("ok"))
