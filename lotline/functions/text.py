@@ -127,16 +127,17 @@ def plain_decimal_text(c, max_decimals: int = 17) -> Column:
     """Shortest fixed-point text that reads back to the same double.
 
     Never uses an exponent, and a whole number keeps one decimal ('150.0').
+    The number of decimals is the smallest k in 1..max_decimals whose '%.kf'
+    rendering parses back to the value.
     """
     x = as_col(c)
-    out = None
-    for k in range(1, max_decimals + 1):
-        s = F.format_string(f"%.{k}f", x)
-        cond = s.try_cast("double") == x
-        out = F.when(cond, s) if out is None else out.when(cond, s)
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        out.otherwise(x.cast("string"))
-    )
+
+    def fmt(k):
+        return F.call_function("format_string", F.concat(F.lit("%."), k.cast("string"), F.lit("f")), x)
+
+    k = F.array_min(F.filter(F.sequence(F.lit(1), F.lit(max_decimals)),
+                             lambda k: fmt(k).try_cast("double") == x))
+    return F.coalesce(fmt(k), x.cast("string"))
 
 
 def csv_field(c) -> Column:

@@ -65,6 +65,8 @@ def bar_thickness(sputter: DataFrame, lots: DataFrame, mark) -> tuple[DataFrame,
     """
     if mark is not None:
         sputter = sputter.filter(F.col("start_time") >= F.lit(to_datetime(mark)).cast("timestamp_ntz"))
+    else:
+        sputter = sputter.filter(F.col("start_time").isNotNull())
     recent = keyed_serial(sputter)
     typed = typed_sputter(enrich_lots(recent, lots))
     kept = typed.filter("ok")
