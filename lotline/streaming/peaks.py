@@ -31,12 +31,17 @@ def bucket_peaks(stream: DataFrame, minutes: int = 120, lateness: str = "2 days"
     t = (stream.withColumn("time", parse_time("res_time", SHEET_TIME_FORMATS))
          .filter(F.col("time").isNotNull())
          .withColumn("event_time", as_instant("time"))
-         .withWatermark("event_time", lateness)
-         .filter(F.col("pt_name").isNotNull() & F.col("ch1_data").isNotNull()))
-    order = F.struct(-F.col("ch1_data"), F.col("time"), F.col("src_path"), F.col("src_row"))
+         .withWatermark("event_time", lateness))
+    # Every timed row moves the watermark; rows without a point or a channel-1
+    # value get no ordering, so min_by skips them, and a group with no
+    # candidate is dropped after the aggregate. (Filtering them out first
+    # would be pushed below the watermark and hide them from it.)
+    competes = F.col("pt_name").isNotNull() & F.col("ch1_data").isNotNull()
+    order = F.when(competes, F.struct(-F.col("ch1_data"), F.col("time"), F.col("src_path"), F.col("src_row")))
     best = F.min_by(F.struct("time", "ch1_data", "src_path", "src_row"), order)
     agg = (t.groupBy("pt_name", F.window("event_time", f"{minutes} minutes").alias("w"))
-           .agg(best.alias("b")))
+           .agg(best.alias("b"))
+           .filter(F.col("b").isNotNull()))
     return agg.select("pt_name", bucket_start(F.col("b.time"), minutes).alias("bucket_start"),
                       F.col("b.time").alias("res_time"), F.col("b.ch1_data").alias("ch1_data"),
                       F.col("b.src_path").alias("src_path"), F.col("b.src_row").alias("src_row"))
