@@ -79,8 +79,8 @@ def first_token(c) -> Column:
 
 
 # Full-width forms U+FF02..U+FF5E and their ASCII counterparts U+0022..U+007E.
-_FULL_WIDTH = "".join(chr(cp) for cp in range(0xFF02, 0xFF5F))
-_HALF_WIDTH = "".join(chr(cp - 0xFEE0) for cp in range(0xFF02, 0xFF5F))
+FULL_WIDTH = "".join(chr(cp) for cp in range(0xFF02, 0xFF5F))
+HALF_WIDTH = "".join(chr(cp - 0xFEE0) for cp in range(0xFF02, 0xFF5F))
 
 
 def to_half_width(c) -> Column:
@@ -88,7 +88,7 @@ def to_half_width(c) -> Column:
 
     This is deliberately not NFKC: U+FF01, U+3000 and katakana are untouched.
     """
-    return F.translate(as_col(c), _FULL_WIDTH, _HALF_WIDTH)
+    return F.translate(as_col(c), FULL_WIDTH, HALF_WIDTH)
 
 
 def keep_alnum(c) -> Column:

@@ -108,9 +108,18 @@ def format_time(ts, style: str = "name") -> Column:
     return F.date_format(as_col(ts), patterns[style])
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
 def bucket_start(ts, minutes: int) -> Column:
-    """Start of the epoch-aligned bucket of ``minutes`` holding ``ts``."""
-    return F.window(as_col(ts), f"{int(minutes)} minutes").start
+    """Start of the bucket of ``minutes`` holding ``ts``, aligned to 1970-01-01.
+
+    Exact integer arithmetic on microseconds; NULL stays NULL. (``window()``
+    would also add a filter dropping NULL times from the whole plan.)
+    """
+    width = int(minutes) * 60 * 1_000_000
+    micros = F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), as_col(ts))
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(width)), ts_lit(EPOCH))
 
 
 def age_days(ts, as_of) -> Column:
