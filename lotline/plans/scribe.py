@@ -18,6 +18,7 @@ from lotline.operators.validate import cast_fields, coerce_numeric, recent_condi
 from lotline.plans.serials import SCRIBE_NUMBERS, scribe_time
 from lotline.plans.sputter import start_mark
 from lotline.sources.tables import Tables
+from lotline.plans import duck as _d
 
 AS_OF = "2027-01-01 00:00:00"
 OPERATION = "SCRIBE_CLEAVE"
@@ -115,3 +116,58 @@ def scribe_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     cutoff = start_mark(t.job_marks, "scribe_records", AS_OF, 15, SLASH_MARK_FORMATS)
     docs, _, _ = scribe_records(t.scribe_rows, t.lot_master, cutoff)
     return docs.drop("record_no")
+
+
+# ---- reference SQL (DuckDB), stating the same results ------------------------
+
+_SCRIBE_TT = _d.parse("date || ' ' || time", ("yyyy/M/d H:m:s",), do_trim=False)
+_ST = f"(SELECT *, {_SCRIBE_TT} AS tt FROM scribe_rows)"
+
+
+def _label(x: str) -> str:
+    return f"nullif(regexp_extract({x}, '\\.([0-9]+)', 1), '')"
+
+
+SCRIBE_LOT_FIELDS_SQL = f"""
+SELECT src_path, record_no, lot, substr(lot, 5, 5) AS serial, {_label('scriber')} AS scriber_no,
+       {_label('cleaving')} AS cleaver_no FROM scribe_rows
+"""
+
+SCRIBE_BATCH_SUMMARY_SQL = f"""
+SELECT src_path, min(tt) AS start_time, max(tt) AS end_time, arg_min(lot, record_no) AS first_lot,
+       arg_min(operator, record_no) AS first_operator, substr(arg_min(lot, record_no), 5, 5) AS serial,
+       count(*) AS rows
+FROM {_ST} s WHERE tt IS NOT NULL GROUP BY src_path
+"""
+
+POINTER_MANIFESTS_SQL = f"""
+SELECT src_path, 'tbl_SCRIBE_CLEAVE' AS table_name, 'Table' AS data_type, min(tt) AS start_time,
+       max(tt) AS end_time, substr(arg_min(lot, record_no), 5, 5) AS serial, arg_min(lot, record_no) AS lot,
+       arg_min(operator, record_no) AS operator
+FROM {_ST} s WHERE tt IS NOT NULL GROUP BY src_path
+"""
+
+SCRIBE_MONTHLY_BATCH_SQL = f"""
+SELECT tt AS test_time, operator, {_label('scriber')} AS scriber_no, {_label('cleaving')} AS cleaver_no, lot,
+       needle_maker, {", ".join(f"{_d.plain(c)} AS {c}" for c in SCRIBE_NUMBERS)}, src_path, record_no
+FROM {_ST} s
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in SOURCE_COLUMNS)} AND tt IS NOT NULL
+  AND tt >= TIMESTAMP '2026-12-01 00:00:00' AND tt < TIMESTAMP '2027-01-01 00:00:00'
+  AND {" AND ".join(f"{_d.plain(c)} IS NOT NULL" for c in SCRIBE_NUMBERS)}
+"""
+
+SCRIBE_DOCUMENTS_SQL = f"""
+WITH m AS (SELECT coalesce((SELECT {_d.parse('mark', ('yyyy/M/d H:m:s', 'yyyy/M/d H:m'), do_trim=False)}
+                            FROM job_marks WHERE job = 'scribe_records'),
+                           TIMESTAMP '2026-12-17 00:00:00') AS cutoff),
+c AS (SELECT s.*, {_d.trim('s.lot')} AS tlot, substr({_d.trim('s.lot')}, 5, 5) AS key_serial
+      FROM {_ST} s, m WHERE s.tt >= m.cutoff AND s.lot IS NOT NULL),
+j AS (SELECT c.*, l.part_number, l.lot9 FROM c JOIN lot_master l ON c.key_serial = l.serial
+      WHERE l.part_number IS NOT NULL AND l.lot9 IS NOT NULL
+        AND NOT ({" OR ".join(_d.failed(x) for x in SCRIBE_NUMBERS)})),
+r AS (SELECT *, row_number() OVER (PARTITION BY key_serial, tt ORDER BY src_path DESC, record_no DESC) AS rn FROM j)
+SELECT key_serial AS serial, tt AS test_time, part_number, lot9, tlot AS lot, operator, scriber, cleaving,
+       needle_maker, {", ".join(f"{_d.plain(c)} AS {c}" for c in SCRIBE_NUMBERS)},
+       {_d.excel_day('tt')} AS excel_day, record_no AS sort_number, src_path
+FROM r WHERE rn = 1
+"""

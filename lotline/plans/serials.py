@@ -25,6 +25,7 @@ from lotline.operators.enrich import filter_ids, lookup_part
 from lotline.operators.validate import failed_fields, reject_reason
 from lotline.plans.sputter import AFM, THK
 from lotline.sources.tables import Tables
+from lotline.plans import duck as _d
 
 SCRIBE_NUMBERS = ["needle_no", "scribe_length", "scribe_force", "unseparate", "peeling"]
 EVENT_COLS = ["serial", "operation", "time", "src_path", "src_row"]
@@ -207,3 +208,86 @@ def reject_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_serial_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lot master entries with wanted serial prefixes, placeholder part dropped."""
     return filter_ids(Tables(spark, base_dir).lot_master, prefixes=("A", "B", "C"))
+
+
+# ---- reference SQL (DuckDB), stating the same results ------------------------
+
+def _ev(table: str, op: str, serial: str, time: str, row: str = "src_row", src: str | None = None) -> str:
+    return (f"SELECT {_d.trim(serial)} AS serial, '{op}' AS operation, {time} AS time, src_path, "
+            f"{row} AS src_row FROM {src or table}")
+
+
+_SCRIBE_TIME = _d.parse("date || ' ' || time", _d.SHEET)
+_EVENTS = " UNION ALL ".join([
+    _ev("sputter_rows", "sputter", "serial", "start_time"),
+    _ev("afm_rows", "afm", "serial", "start_time"),
+    _ev("facet_rows", "facet", "serial", _d.sheet_time("meas_time")),
+    _ev("scribe_rows", "scribe", "substr(lot, 5, 5)", _SCRIBE_TIME, "record_no"),
+    _ev("", "coating", f"regexp_replace({_d.trim('piece')}, '(?s){_d.WS}.*$', '')", "start_time",
+        src="(SELECT src_path, src_row, start_time, unnest(string_split(serials, '/')) AS piece FROM coating_rows)"),
+    _ev("", "epitaxy", "split_part(slot, '(', 1)", "run_ts",
+        src=(f"(SELECT src_path, src_row, {_d.sheet_time('run_time')} AS run_ts, "
+             "unnest([serial_a, serial_b, serial_c]) AS slot FROM epitaxy_rows)")),
+])
+
+SERIAL_HISTORY_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM ({_EVENTS}) WHERE serial <> '' AND time IS NOT NULL)
+SELECT serial, operation, count(*) AS records, min(time) AS first_time, max(time) AS last_time
+FROM e GROUP BY serial, operation
+"""
+
+PART_OPERATION_COVERAGE_SQL = f"""
+WITH h AS ({SERIAL_HISTORY_SQL})
+SELECT l.part_number, h.operation, count(*) AS serials, sum(h.records) AS records
+FROM h LEFT JOIN lot_master l ON h.serial = l.serial GROUP BY l.part_number, h.operation
+"""
+
+_LOG_SERIALS = " UNION ALL ".join(
+    f"SELECT '{n}' AS log, {_d.trim('serial')} AS serial FROM {t} WHERE NOT {_d.blank('serial')}"
+    for n, t in (("sputter", "sputter_rows"), ("afm", "afm_rows"), ("facet", "facet_rows")))
+
+DISTINCT_SERIALS_SQL = f"""
+SELECT serial, CAST(count(DISTINCT log) AS INTEGER) AS sources FROM ({_LOG_SERIALS}) GROUP BY serial
+"""
+
+UNMATCHED_SERIALS_SQL = f"""
+SELECT serial, count(*) AS rows FROM ({_LOG_SERIALS})
+WHERE serial NOT IN (SELECT serial FROM lot_master) GROUP BY serial
+"""
+
+FILTER_SERIAL_PREFIXES_SQL = f"""
+SELECT serial, part_number, lot9 FROM lot_master
+WHERE (serial LIKE 'A%' OR serial LIKE 'B%' OR serial LIKE 'C%')
+  AND (part_number IS NULL OR {_d.trim('part_number')} <> 'NA-PART')
+"""
+
+
+def _ledger(table: str, stage: str, cols, row: str = "src_row") -> str:
+    names = "list_filter([" + ", ".join(f"CASE WHEN {_d.failed(c)} THEN '{c}' END" for c in cols) + \
+            "], lambda x: x IS NOT NULL)"
+    return (f"SELECT '{stage}' AS stage, src_path, {row} AS src_row, "
+            f"'not a number: ' || array_to_string({names}, ',') AS reason FROM {table} "
+            f"WHERE {' OR '.join(_d.failed(c) for c in cols)}")
+
+
+REJECT_LEDGER_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join([
+    _ledger("sputter_rows", "sputter", THK), _ledger("afm_rows", "afm", AFM),
+    _ledger("scribe_rows", "scribe", SCRIBE_NUMBERS, "record_no")]) + ")"
+
+
+def _feed(table: str, source: str, time: str, cols, typed: bool = True) -> str:
+    items = ", ".join(f"{{'name': '{c}', 'value': {_d.plain(c) if typed else c}}}" for c in cols)
+    return (f"SELECT '{source}' AS source, src_path, src_row, {_d.trim('serial')} AS serial, "
+            f"{time} AS test_time, unnest([{items}]) AS m FROM {table} WHERE NOT {_d.blank('serial')}")
+
+
+UNIFIED_MEASUREMENT_FEED_SQL = f"""
+WITH f AS (
+  {_feed('sputter_rows', 'sputter', 'start_time', THK)}
+  UNION ALL {_feed('afm_rows', 'afm', 'start_time', AFM)}
+  UNION ALL {_feed('facet_rows', 'facet', _d.sheet_time('meas_time'), ['result'], typed=False)}),
+d AS (SELECT DISTINCT source, src_path, src_row, serial, test_time, m.name AS name, m.value AS value
+      FROM f WHERE test_time IS NOT NULL AND m.value IS NOT NULL)
+SELECT d.source, d.src_path, d.src_row, d.name, d.serial, l.part_number, d.test_time, d.value
+FROM d LEFT JOIN lot_master l ON d.serial = l.serial
+"""

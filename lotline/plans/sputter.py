@@ -26,6 +26,7 @@ from lotline.operators.enrich import enrich_lots
 from lotline.operators.reshape import to_measurements
 from lotline.operators.validate import cast_fields, cutoff_time
 from lotline.sources.tables import Tables, single_value
+from lotline.plans import duck as _d
 
 THK = ["thk1", "thk2", "thk3", "thk4", "thk5", "thk_avg"]
 AFM = [f"{s}_{n}" for s in ("ah", "da", "dh") for n in ("l1", "l2", "r1", "r2")]
@@ -196,3 +197,92 @@ def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
     both = (t.sputter_rows.select(F.lit("sputter").alias("source"), "src_path", "start_time")
             .unionByName(t.afm_rows.select(F.lit("afm").alias("source"), "src_path", "start_time")))
     return high_water_mark(both, "start_time", ["source", "src_path"])
+
+
+# ---- reference SQL (DuckDB), stating the same results ------------------------
+
+def _mark_sql(job: str, default: str, formats=_d.ISO) -> str:
+    return (f"coalesce((SELECT {_d.parse('mark', formats, do_trim=False)} FROM job_marks WHERE job = '{job}'), "
+            f"TIMESTAMP {default})")
+
+
+def _fails(cols) -> str:
+    return " OR ".join(_d.failed(c) for c in cols)
+
+
+CAST_WITH_REJECTS_SQL = f"""
+SELECT src_path, src_row,
+       NOT ({_fails(THK)}) AS ok,
+       list_filter([{", ".join(f"CASE WHEN {_d.failed(c)} THEN '{c}' END" for c in THK)}], lambda x: x IS NOT NULL) AS failed,
+       {", ".join(f"{_d.plain(c)} AS {c}" for c in THK)}
+FROM sputter_rows
+"""
+
+ENRICH_WITH_LOTS_SQL = f"""
+SELECT s.src_path, s.src_row, {_d.trim('s.serial')} AS serial, l.part_number, l.lot9
+FROM sputter_rows s JOIN lot_master l ON {_d.trim('s.serial')} = l.serial
+WHERE l.part_number IS NOT NULL
+"""
+
+BAR_THICKNESS_DOCUMENTS_SQL = f"""
+WITH c AS (
+  SELECT s.*, {_d.trim('s.serial')} AS key_serial, l.part_number, l.lot9
+  FROM sputter_rows s JOIN lot_master l ON {_d.trim('s.serial')} = l.serial
+  WHERE s.start_time >= {_mark_sql('bar_thickness', "'2026-12-02 00:00:00'")}
+    AND NOT {_d.blank('s.serial')} AND l.part_number IS NOT NULL AND NOT ({_fails(THK)})),
+r AS (SELECT *, row_number() OVER (PARTITION BY key_serial, start_time
+                                   ORDER BY src_path DESC, src_row DESC) AS rn FROM c)
+SELECT key_serial AS serial, start_time, part_number, lot9, {_d.trim('operator')} AS operator,
+       site1, site2, site3, site4, site5, {", ".join(f"{_d.plain(c)} AS {c}" for c in THK)},
+       {_d.excel_day('start_time')} AS excel_day, src_row - 1 AS sort_number, src_path
+FROM r WHERE rn = 1
+"""
+
+AFM_PROFILE_DOCUMENTS_SQL = f"""
+WITH m AS (SELECT {_mark_sql('afm_profile', "'2026-12-22 00:00:00'")} AS cutoff),
+c AS (
+  SELECT a.*, {_d.trim('a.serial')} AS key_serial, l.part_number, l.lot9
+  FROM afm_rows a JOIN lot_master l ON {_d.trim('a.serial')} = l.serial, m
+  WHERE a.start_time >= m.cutoff AND a.measured_time >= m.cutoff
+    AND NOT {_d.blank('a.serial')} AND l.part_number IS NOT NULL AND l.lot9 IS NOT NULL
+    AND NOT ({_fails(AFM)})),
+r AS (SELECT *, row_number() OVER (PARTITION BY key_serial, start_time
+                                   ORDER BY src_path DESC, src_row DESC) AS rn FROM c)
+SELECT key_serial AS serial, start_time, measured_time, part_number, lot9, {_d.trim('operator')} AS operator,
+       {_d.trim('equipment')} AS equipment, verdict, {", ".join(f"{_d.plain(c)} AS {c}" for c in AFM)},
+       {_d.excel_day('start_time')} AS excel_day, src_row - 1 AS sort_number, src_path
+FROM r WHERE rn = 1
+"""
+
+LATEST_PER_DOCUMENT_SQL = f"""
+WITH c AS (SELECT {_d.trim('serial')} AS serial, start_time, src_path, src_row FROM sputter_rows
+           WHERE NOT {_d.blank('serial')} AND start_time IS NOT NULL)
+SELECT serial, start_time, arg_max(src_path, (src_path, src_row)) AS src_path,
+       arg_max(src_row, (src_path, src_row)) AS src_row, count(*) AS candidates
+FROM c GROUP BY serial, start_time
+"""
+
+_SAFE_PART = ("(CASE WHEN regexp_full_match(regexp_replace(l.part_number, '[\\\\\\\\/:*?\"<>|]', '_', 'g'), '_*') "
+              "THEN 'UNKNOWN' ELSE regexp_replace(l.part_number, '[\\\\\\\\/:*?\"<>|]', '_', 'g') END)")
+DOCUMENT_NAMES_SQL = f"""
+SELECT DISTINCT {_d.trim('s.serial')} AS serial, s.start_time,
+  'Site=100,ProductFamily=LD FAB,Operation=BAR_THICKNESS,PartNumber=' || {_SAFE_PART}
+  || ',SerialNumber=' || (CASE WHEN regexp_full_match(regexp_replace({_d.trim('s.serial')}, '[\\\\\\\\/:*?"<>|]', '_', 'g'), '_*')
+                           THEN 'UNKNOWN' ELSE regexp_replace({_d.trim('s.serial')}, '[\\\\\\\\/:*?"<>|]', '_', 'g') END)
+  || ',Testdate=' || strftime(s.start_time, '%Y-%m-%dT%H.%M.%S') || '.xml' AS name
+FROM sputter_rows s JOIN lot_master l ON {_d.trim('s.serial')} = l.serial
+WHERE s.start_time IS NOT NULL AND l.part_number IS NOT NULL
+"""
+
+HIGH_WATER_MARKS_SQL = """
+SELECT source, src_path, max(start_time) AS mark, count(*) AS rows FROM (
+  SELECT 'sputter' AS source, src_path, start_time FROM sputter_rows
+  UNION ALL SELECT 'afm', src_path, start_time FROM afm_rows) GROUP BY source, src_path
+"""
+
+LONG_MEASUREMENTS_SQL = f"""
+SELECT src_path, src_row, serial, m.step, m.name, m.value FROM (
+  SELECT src_path, src_row, serial, unnest([{", ".join(
+      f"{{'step': '{c.split('_')[0].upper()}', 'name': '{c.split('_')[1].upper()}', 'value': {_d.plain(c)}}}"
+      for c in AFM)}]) AS m FROM afm_rows)
+"""

@@ -39,6 +39,7 @@ from lotline.operators.sheets import (
 from lotline.operators.validate import recent_condition
 from lotline.sources.catalog import recent_tree_files
 from lotline.sources.tables import Tables
+from lotline.plans import duck as _d
 
 AS_OF = "2027-01-01 00:00:00"
 
@@ -276,3 +277,98 @@ def unreadable_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probe workbooks that cannot be used."""
     t = Tables(spark, base_dir)
     return unreadable(t.source_files, t.sheet_cells)
+
+
+# ---- reference SQL (DuckDB), stating the same results ------------------------
+
+_MACRO_REGION = "(SELECT * FROM sheet_cells WHERE sheet = 'macro' AND col BETWEEN 3 AND 139 AND row IN (11, 214))"
+
+SHEET_REGION_ROWS_SQL = """
+SELECT path, row, [max(CASE WHEN col = 3 THEN value END), max(CASE WHEN col = 4 THEN value END),
+                   max(CASE WHEN col = 5 THEN value END), max(CASE WHEN col = 6 THEN value END),
+                   max(CASE WHEN col = 7 THEN value END), max(CASE WHEN col = 8 THEN value END)] AS vals
+FROM sheet_cells WHERE sheet = 'macro' AND row >= 11 AND col BETWEEN 3 AND 8 GROUP BY path, row
+"""
+
+COMPACT_BLANK_COLUMNS_SQL = f"""
+SELECT path, col, CAST(dense_rank() OVER (PARTITION BY path ORDER BY col) - 1 AS INTEGER) AS pos
+FROM (SELECT DISTINCT path, col FROM {_MACRO_REGION})
+"""
+
+LAYOUT_MISMATCH_FILES_SQL = f"""
+SELECT p.path, CAST(coalesce(w.width, 0) AS INTEGER) AS width
+FROM (SELECT DISTINCT path FROM sheet_cells WHERE sheet = 'macro') p
+LEFT JOIN (SELECT path, count(DISTINCT col) AS width FROM {_MACRO_REGION} GROUP BY path) w ON p.path = w.path
+WHERE coalesce(w.width, 0) % 4 <> 0
+"""
+
+DETECT_HEADER_ROW_SQL = f"""
+WITH hits AS (SELECT path, sheet, row, count(*) AS n FROM sheet_cells
+              WHERE lower({_d.trim('value')}) IN ('item', '合格') AND row <= 30 GROUP BY path, sheet, row)
+SELECT s.path, s.sheet, CAST(coalesce(min(h.row), 1) AS INTEGER) AS header_row
+FROM (SELECT DISTINCT path, sheet FROM sheet_cells) s
+LEFT JOIN hits h ON s.path = h.path AND s.sheet = h.sheet AND h.n >= 1 GROUP BY s.path, s.sheet
+"""
+
+_VERSION = (f"(CASE WHEN {_d.trim('sheet')} = 'THK' THEN 0 "
+            f"WHEN regexp_full_match({_d.trim('sheet')}, 'THK *\\([0-9]+\\)') "
+            f"THEN CAST(regexp_extract({_d.trim('sheet')}, '\\(([0-9]+)\\)', 1) AS INTEGER) END)")
+LATEST_VERSIONED_SHEET_SQL = f"""
+WITH s AS (SELECT DISTINCT path, sheet, sheet_idx, {_VERSION} AS version FROM sheet_cells)
+SELECT path, arg_max(sheet, (version, sheet_idx)) AS sheet, max_by(sheet_idx, (version, sheet_idx)) AS sheet_idx,
+       max(version) AS version
+FROM s WHERE version IS NOT NULL GROUP BY path
+"""
+
+_NORM = f"lower(regexp_replace(sheet, '{_d.WS}+', '', 'g'))"
+RESOLVE_SHEET_SQL = f"""
+WITH s AS (SELECT DISTINCT path, sheet, sheet_idx,
+                  CASE WHEN sheet = 'Macro' THEN 1 WHEN {_NORM} = 'macro' THEN 2
+                       WHEN contains({_NORM}, 'macro') THEN 3 ELSE 4 END AS tier FROM sheet_cells)
+SELECT path, arg_min(sheet, (tier, sheet_idx)) AS sheet, min_by(sheet_idx, (tier, sheet_idx)) AS sheet_idx,
+       min(tier) AS tier FROM s GROUP BY path
+"""
+
+_LABEL = _d.trim("value")
+PROBE_LABEL_FIELDS_SQL = f"""
+WITH c AS (SELECT path, col, {_LABEL} AS label, string_split({_LABEL}, '_') AS parts
+           FROM sheet_cells WHERE sheet = 'macro' AND row = 11)
+SELECT path, col, label,
+  CASE WHEN len(parts) <> 2 THEN label WHEN contains(parts[2], '-') THEN parts[1] END AS serial,
+  CASE WHEN len(parts) <> 2 THEN '' WHEN contains(parts[2], '-') THEN split_part(parts[2], '-', 1) END AS site,
+  CASE WHEN len(parts) <> 2 THEN '' WHEN contains(parts[2], '-')
+       THEN substr(parts[2], strpos(parts[2], '-') + 1) END AS loc,
+  (len(parts) <> 2 OR contains(parts[2], '-')) AS valid
+FROM c
+"""
+
+UNREADABLE_FILES_SQL = """
+SELECT f.path, CASE WHEN s.path IS NULL THEN 'unreadable' ELSE 'missing_sheet' END AS reason
+FROM source_files f LEFT JOIN (SELECT path, bool_or(sheet = 'macro') AS has_sheet FROM sheet_cells GROUP BY path) s
+  ON f.path = s.path
+WHERE starts_with(f.name, 'IV_') AND ends_with(f.name, '.xlsm') AND NOT starts_with(f.name, '~$')
+  AND NOT contains(f.path, '$') AND f.length > 0 AND NOT coalesce(s.has_sheet, false)
+"""
+
+_FILM = f"""
+WITH v AS ({LATEST_VERSIONED_SHEET_SQL}),
+c AS (SELECT s.*, contains(regexp_extract(s.path, '([^/]*)$', 1), 'MESA') AS mesa
+      FROM sheet_cells s JOIN v ON s.path = v.path AND s.sheet = v.sheet AND s.sheet_idx = v.sheet_idx
+      WHERE s.col >= 7 AND s.row BETWEEN 20 AND 26),
+r AS (SELECT path, col, any_value(sheet) AS sheet, bool_or(mesa) AS mesa,
+        max(CASE WHEN row = 20 THEN value END) AS time, max(CASE WHEN row = 21 THEN value END) AS part,
+        max(CASE WHEN row = 22 THEN value END) AS serial, max(CASE WHEN row = 23 THEN value END) AS site,
+        max(CASE WHEN row = 24 THEN value END) AS thickness,
+        max(CASE WHEN row = 25 AND mesa THEN value END) AS ri,
+        max(CASE WHEN (row = 25 AND NOT mesa) OR (row = 26 AND mesa) THEN value END) AS operator,
+        bool_or(row = 20) AS has_time
+      FROM c WHERE row <= 25 OR mesa GROUP BY path, col)
+"""
+FILM_THICKNESS_BATCH_SQL = _FILM + f"""
+SELECT path AS src_path, CAST(col AS INTEGER) AS col, sheet, serial,
+       CASE WHEN starts_with(part, 'QJ') THEN 'X' || part ELSE part END AS part_number, site,
+       {_d.parse('time', _d.ISO, do_trim=False)} AS test_time, {_d.plain('thickness')} AS thickness,
+       {_d.plain('ri')} AS refractive_index, operator
+FROM r WHERE has_time AND {_d.parse('time', _d.ISO, do_trim=False)} >= TIMESTAMP '2026-12-02 00:00:00'
+  AND {_d.plain('thickness')} IS NOT NULL AND (NOT mesa OR {_d.plain('ri')} IS NOT NULL)
+"""
