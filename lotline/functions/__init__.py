@@ -44,6 +44,7 @@ from lotline.functions.times import (
     sort_key,
     to_datetime,
     ts_lit,
+    with_time,
 )
 
 __all__ = [
@@ -54,5 +55,5 @@ __all__ = [
     "label_number", "number_failed", "parse_time", "plain_decimal_text", "plain_number",
     "prefix_part", "probe_label", "safe_name", "short_serial", "site_serial", "sort_key",
     "strip_line_breaks", "to_datetime", "to_half_width", "tool_from_name", "trim_ws",
-    "ts_lit", "verdict",
+    "ts_lit", "verdict", "with_time",
 ]

@@ -31,9 +31,14 @@ FLOAT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ILLEGAL_NAME_CHARS = r'[\\/:*?"<>|]'
 
 
+# The same characters, listed, for btrim (a character scan, not a regex).
+WS_CHARS = ("\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+            + "".join(chr(cp) for cp in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_ws(c) -> Column:
     """Trim leading and trailing white space, tabs and U+3000 included."""
-    return F.regexp_replace(as_col(c), f"^{WS}+|{WS}+$", "")
+    return F.btrim(as_col(c), F.lit(WS_CHARS))
 
 
 def blank_to_null(c) -> Column:

@@ -29,6 +29,24 @@ def pick_one(df: DataFrame, keys, order, columns, name: str = "_pick") -> DataFr
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"{name}.{c}").alias(c) for c in keep])
 
 
+def _pick_in_buckets(df: DataFrame, keys, ts: str, minutes: int, columns, competes, order) -> DataFrame:
+    """One row per key and bucket among the rows that compete.
+
+    Rows that do not compete get a NULL ordering, which ``min_by`` skips, and
+    groups left without a winner are dropped after the aggregate. Filtering
+    them out first would be pushed below the projection that parses the time
+    and make Spark parse it twice.
+    """
+    keep = [c for c in columns if c not in keys]
+    best = F.min_by(F.struct(*keep), F.when(competes, F.struct(*order))).alias("_pick")
+    cand = df.withColumn("bucket_start", bucket_start(ts, minutes))
+    for k in keys:
+        cand = cand.filter(F.col(k).isNotNull())
+    return (cand.groupBy(*keys, "bucket_start").agg(best)
+            .filter(F.col("_pick").isNotNull())
+            .select(*keys, "bucket_start", *[F.col(f"_pick.{c}").alias(c) for c in keep]))
+
+
 def bucket_peak(df: DataFrame, keys, ts: str, value: str, minutes: int = 120,
                 columns=None, tie=("src_path", "src_row")) -> DataFrame:
     """The whole row with the largest ``value`` per key and epoch-aligned bucket.
@@ -37,24 +55,17 @@ def bucket_peak(df: DataFrame, keys, ts: str, value: str, minutes: int = 120,
     and values do not compete. The row keeps its own time.
     """
     columns = list(columns or df.columns)
-    cand = df.filter(F.col(ts).isNotNull() & F.col(value).isNotNull())
-    for k in keys:
-        cand = cand.filter(F.col(k).isNotNull())
-    cand = cand.withColumn("bucket_start", bucket_start(ts, minutes))
+    competes = F.col(ts).isNotNull() & F.col(value).isNotNull()
     order = [_neg(F.col(value)), F.col(ts), *[F.col(t) for t in tie]]
-    return pick_one(cand, [*keys, "bucket_start"], order, columns)
+    return _pick_in_buckets(df, keys, ts, minutes, columns, competes, order)
 
 
 def bucket_first(df: DataFrame, keys, ts: str, minutes: int = 120, columns=None,
                  tie=("src_path", "src_row")) -> DataFrame:
     """The earliest row per key and epoch-aligned bucket; ties to the smallest lineage."""
     columns = list(columns or df.columns)
-    cand = df.filter(F.col(ts).isNotNull())
-    for k in keys:
-        cand = cand.filter(F.col(k).isNotNull())
-    cand = cand.withColumn("bucket_start", bucket_start(ts, minutes))
     order = [F.col(ts), *[F.col(t) for t in tie]]
-    return pick_one(cand, [*keys, "bucket_start"], order, columns)
+    return _pick_in_buckets(df, keys, ts, minutes, columns, F.col(ts).isNotNull(), order)
 
 
 def latest_per_key(df: DataFrame, keys, order=("src_path", "src_row"), columns=None,

@@ -15,7 +15,7 @@ from lotline.functions import (
 from lotline.operators.aggregate import batch_summary, latest_per_key
 from lotline.operators.enrich import enrich_lots, unmatched_lots
 from lotline.operators.validate import cast_fields, coerce_numeric, recent_condition
-from lotline.plans.serials import SCRIBE_NUMBERS, scribe_time
+from lotline.plans.serials import SCRIBE_NUMBERS, with_scribe_time
 from lotline.plans.sputter import start_mark
 from lotline.sources.tables import Tables
 from lotline.plans import duck as _d
@@ -28,7 +28,7 @@ SOURCE_COLUMNS = ["src_path", "record_no", "date", "time", "operator", "scriber"
 
 def typed_scribe(scribe: DataFrame) -> DataFrame:
     """Scribe rows with ``test_time`` from date and time (yyyy/M/d H:m:s)."""
-    return scribe.withColumn("test_time", scribe_time(scribe, ("yyyy/M/d H:m:s",), trim=False))
+    return with_scribe_time(scribe, "test_time", ("yyyy/M/d H:m:s",), trim=False)
 
 
 def lot_fields(scribe: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from lotline.functions import (
     plain_number,
     short_serial,
     trim_ws,
+    with_time,
 )
 from lotline.operators.enrich import filter_ids, lookup_part
 from lotline.operators.validate import failed_fields, reject_reason
@@ -41,22 +42,26 @@ def scribe_time(scribe: DataFrame, formats=SHEET_TIME_FORMATS, trim: bool = True
     return parse_time(F.concat(F.col("date"), F.lit(" "), F.col("time")), formats, trim=trim)
 
 
+def with_scribe_time(scribe: DataFrame, out: str, formats=SHEET_TIME_FORMATS, trim: bool = True) -> DataFrame:
+    """Add the test time of each scribe record (its date, a space and its time)."""
+    return with_time(scribe, out, F.concat(F.col("date"), F.lit(" "), F.col("time")), formats, trim)
+
+
 def serial_events(t: Tables) -> DataFrame:
     """(serial, operation, time, src_path, src_row) of every log; blank serials
     and missing or unparsable times are dropped."""
     parts = [
         _event(t.sputter_rows, "sputter", F.col("serial"), F.col("start_time")),
         _event(t.afm_rows, "afm", F.col("serial"), F.col("start_time")),
-        _event(t.facet_rows, "facet", F.col("serial"), parse_time("meas_time", SHEET_TIME_FORMATS)),
-        _event(t.scribe_rows, "scribe", short_serial("lot"), scribe_time(t.scribe_rows), "record_no"),
+        _event(with_time(t.facet_rows, "ts", "meas_time"), "facet", F.col("serial"), F.col("ts")),
+        _event(with_scribe_time(t.scribe_rows, "ts"), "scribe", short_serial("lot"), F.col("ts"), "record_no"),
     ]
     coating = t.coating_rows.select(
         "src_path", "src_row", "start_time",
         F.explode(F.split("serials", "/", -1)).alias("piece"))
     parts.append(_event(coating, "coating", first_token("piece"), F.col("start_time")))
-    epi = t.epitaxy_rows.select(
-        "src_path", "src_row", parse_time("run_time", SHEET_TIME_FORMATS).alias("run_ts"),
-        F.explode(F.array("serial_a", "serial_b", "serial_c")).alias("slot"))
+    epi = with_time(t.epitaxy_rows, "run_ts", "run_time").select(
+        "src_path", "src_row", "run_ts", F.explode(F.array("serial_a", "serial_b", "serial_c")).alias("slot"))
     parts.append(_event(epi, "epitaxy", cut_at("slot", "("), F.col("run_ts")))
     out = parts[0]
     for p in parts[1:]:
@@ -141,7 +146,7 @@ def measure_feed(t: Tables) -> DataFrame:
 
     rows = (wide(t.sputter_rows, "sputter", F.col("start_time"), THK, plain_number)
             .unionByName(wide(t.afm_rows, "afm", F.col("start_time"), AFM, plain_number))
-            .unionByName(wide(t.facet_rows, "facet", parse_time("meas_time", SHEET_TIME_FORMATS),
+            .unionByName(wide(with_time(t.facet_rows, "ts", "meas_time"), "facet", F.col("ts"),
                               ["result"], F.col))
             .distinct())
     return (lookup_part(rows, t.lot_master)

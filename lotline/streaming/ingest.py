@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.functions import SHEET_TIME_FORMATS, parse_time, plain_number, short_serial, trim_ws
+from lotline.functions import SHEET_TIME_FORMATS, parse_time, plain_number, short_serial, trim_ws, with_time
 from lotline.operators.validate import failed_fields
 
 BUCKETS = 64
@@ -56,7 +56,7 @@ def append_new(batch: DataFrame, table: str, keys, bucket_col: str = "src_path",
 
 def typed_particles(df: DataFrame) -> DataFrame:
     """Particle readings with ``res_time`` parsed; ``ok`` marks parsable rows."""
-    t = df.withColumn("ts", parse_time("res_time", SHEET_TIME_FORMATS))
+    t = with_time(df, "ts", "res_time", SHEET_TIME_FORMATS)
     return t.withColumn("ok", F.col("ts").isNotNull())
 
 
