@@ -140,9 +140,16 @@ def plain_decimal_text(c, max_decimals: int = 17) -> Column:
     def fmt(k):
         return F.call_function("format_string", F.concat(F.lit("%."), k.cast("string"), F.lit("f")), x)
 
+    # Fast path: Spark's own text round-trips and is never shorter than the
+    # shortest form, so without an exponent it is the shortest exactly when
+    # one decimal fewer no longer reads back (or it has a single decimal).
+    s = x.cast("string")
+    decimals = F.length(F.substring_index(s, ".", -1))
+    fast = ~s.contains("E") & ((decimals == 1) | (fmt(decimals - 1).try_cast("double") != x))
     k = F.array_min(F.filter(F.sequence(F.lit(1), F.lit(max_decimals)),
                              lambda k: fmt(k).try_cast("double") == x))
-    return F.coalesce(fmt(k), x.cast("string"))
+    return F.when(x.isNull(), F.lit(None).cast("string")).when(fast, s).otherwise(
+        F.coalesce(fmt(k), s))
 
 
 def csv_field(c) -> Column:

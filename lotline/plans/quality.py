@@ -26,7 +26,7 @@ from lotline.plans import epitaxy, particle
 from lotline.plans.serials import SCRIBE_NUMBERS, scribe_time
 from lotline.plans.sputter import AFM, THK, start_mark
 from lotline.sources.tables import Tables
-from lotline.sources.catalog import file_date, latest_dates, newest_file
+from lotline.sources.catalog import newest_file
 
 AS_OF = "2027-01-01 00:00:00"
 
@@ -111,10 +111,8 @@ def particle_stages(t: Tables) -> DataFrame:
     bucket's peak, peak with an unread channel, published."""
     readings = t.particle_readings
     published = particle.monitor_batch(readings).select("src_path", "src_row", F.lit(True).alias("_pub"))
-    dated = readings.withColumn("file_date", file_date(F.regexp_extract("src_path", "([^/]*)$", 1)))
-    top = latest_dates(dated.select("file_date").filter(F.col("file_date").isNotNull()), 2).withColumn(
-        "_recent", F.lit(True))
-    rows = (particle.typed_readings(dated).join(F.broadcast(top), "file_date", "left")
+    recent = particle.latest_files(readings, 2).withColumn("_recent", F.lit(True))
+    rows = (particle.typed_readings(readings).join(F.broadcast(recent), "src_path", "left")
             .join(published.dropDuplicates(["src_path", "src_row"]), ["src_path", "src_row"], "left"))
     rules = [("old_file", F.col("_recent").isNull()),
              ("unusable", F.col("pt_name").isNull() | F.col("time").isNull() | F.col("ch1_data").isNull()),

@@ -64,7 +64,7 @@ STEP_MEASURES = ["Aa_EA", "Aa_LD", "Ah_EA", "Ah_LD", "Dh_EA", "Dh_LD", "V_EA_Max
 
 
 def file_name(path_col) -> F.Column:
-    return F.regexp_extract(path_col, "([^/]*)$", 1)
+    return F.substring_index(path_col, "/", -1)
 
 
 # ---- film thickness --------------------------------------------------------
