@@ -296,3 +296,9 @@ d AS (SELECT DISTINCT source, src_path, src_row, serial, test_time, m.name AS na
 SELECT d.source, d.src_path, d.src_row, d.name, d.serial, l.part_number, d.test_time, d.value
 FROM d LEFT JOIN lot_master l ON d.serial = l.serial
 """
+
+# Exact distinct serials per operation and day, the figure the sketch estimates.
+EXACT_DAILY_SERIALS_SQL = f"""
+SELECT operation, CAST(time AS DATE) AS day, CAST(count(DISTINCT serial) AS DOUBLE) AS serials
+FROM ({_EVENTS}) WHERE serial <> '' AND time IS NOT NULL GROUP BY 1, 2
+"""
