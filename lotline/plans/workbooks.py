@@ -372,3 +372,72 @@ SELECT path AS src_path, CAST(col AS INTEGER) AS col, sheet, serial,
 FROM r WHERE has_time AND {_d.parse('time', _d.ISO, do_trim=False)} >= TIMESTAMP '2026-12-02 00:00:00'
   AND {_d.plain('thickness')} IS NOT NULL AND (NOT mesa OR {_d.plain('ri')} IS NOT NULL)
 """
+
+_STEP_MEASURES_SQL = ", ".join(
+    f"max(CASE WHEN n = {n} THEN value END) AS {name}, bool_or(n = {n} AND kind = 'error') AS {name}_err"
+    for n, name in STEP_FIELDS.items())
+STEP_HEIGHT_DOCUMENTS_SQL = f"""
+WITH d AS (SELECT * FROM sheet_cells WHERE sheet = 'data' AND col >= 3),
+nr AS (SELECT path, row, dense_rank() OVER (PARTITION BY path ORDER BY row) AS n
+       FROM (SELECT DISTINCT path, row FROM d WHERE row > 2)),
+f AS (SELECT d.path, d.col, {_STEP_MEASURES_SQL}
+      FROM d JOIN nr ON d.path = nr.path AND d.row = nr.row WHERE nr.n BETWEEN 10 AND 18 GROUP BY d.path, d.col),
+h AS (SELECT path, col, string_split(value, chr(10)) AS h FROM d WHERE row = 2),
+r AS (SELECT h.path, h.col, {_d.parse('h.h[1]', _d.ISO, do_trim=False)} AS test_time, {_d.trim('h.h[2]')} AS serial,
+             h.h[3] AS wg_type, f.* EXCLUDE (path, col)
+      FROM h LEFT JOIN f ON h.path = f.path AND h.col = f.col),
+k AS (SELECT r.*, l.part_number FROM r JOIN lot_master l ON r.serial = l.serial
+      WHERE r.test_time >= TIMESTAMP '2026-12-01 00:00:00' AND l.part_number IS NOT NULL
+        AND NOT ({" OR ".join(f"{_d.failed(m)} OR coalesce({m}_err, false)" for m in STEP_MEASURES)})),
+v AS (SELECT serial, test_time, 'EA' AS variant, part_number, wg_type, {_d.plain('Aa_EA')} AS aa, {_d.plain('Ah_EA')} AS ah,
+             {_d.plain('Dh_EA')} AS dh, {_d.plain('V_EA_Max')} AS v_max,
+             CASE WHEN verdict = '合格' THEN 'Passed' ELSE 'Fail' END AS status, CAST(col AS INTEGER) AS sort_number,
+             path AS src_path FROM k
+      UNION ALL
+      SELECT serial, test_time, 'LD', part_number, wg_type, {_d.plain('Aa_LD')}, {_d.plain('Ah_LD')}, {_d.plain('Dh_LD')},
+             {_d.plain('V_LD_Max')}, CASE WHEN verdict = '合格' THEN 'Passed' ELSE 'Fail' END, CAST(col AS INTEGER), path FROM k)
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY serial, test_time, variant
+                                                        ORDER BY src_path DESC, sort_number DESC) AS rn FROM v)
+WHERE rn = 1
+"""
+
+_FLOAT = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _float_sql(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({_d.trim(x)}, {_FLOAT}) THEN TRY_CAST({_d.trim(x)} AS DOUBLE) END)"
+
+
+IV_LEAKAGE_DOCUMENTS_SQL = f"""
+WITH files AS (
+  SELECT path, mtime FROM source_files
+  WHERE ends_with(lower(name), '.xlsm') AND NOT starts_with(name, '$') AND NOT starts_with(name, '~$')
+    AND NOT list_bool_or(list_transform(string_split(regexp_extract(substr(path, length(root) + 2), '^(.*)/[^/]*$', 1), '/'),
+                                        lambda s: regexp_matches(s, '^[0-9]')))
+    AND floor(date_diff('microsecond', mtime, TIMESTAMP '2027-01-01 00:00:00') / 86400000000.0) <= 10),
+reg AS (SELECT c.* FROM sheet_cells c JOIN files f ON c.path = f.path
+        WHERE c.sheet = 'macro' AND c.col BETWEEN 3 AND 139 AND c.row IN (11, 214)),
+pos AS (SELECT path, col, dense_rank() OVER (PARTITION BY path ORDER BY col) - 1 AS pos
+        FROM (SELECT DISTINCT path, col FROM reg)),
+v AS (SELECT reg.*, pos.pos, pos.pos // 4 AS k, pos.pos % 4 AS off FROM reg JOIN pos USING (path, col)),
+p AS (SELECT path, k, max(CASE WHEN row = 11 AND off = 0 THEN value END) AS label,
+             {_float_sql("max(CASE WHEN row = 214 AND off = 0 THEN value END)")} AS volt,
+             {_float_sql("max(CASE WHEN row = 214 AND off = 1 THEN value END)")} AS a,
+             {_float_sql("max(CASE WHEN row = 214 AND off = 3 THEN value END)")} AS b,
+             max(off) AS last_off
+      FROM v GROUP BY path, k),
+q AS (SELECT p.*, {_d.trim('label')} AS tl, string_split({_d.trim('label')}, '_') AS parts FROM p WHERE last_off = 3),
+lab AS (SELECT path, k, volt,
+               CASE WHEN a IS NULL THEN b WHEN b IS NULL THEN a ELSE greatest(a, b) END AS current,
+               CASE WHEN len(parts) = 2 THEN parts[1] ELSE tl END AS serial,
+               CASE WHEN len(parts) = 2 THEN split_part(parts[2], '-', 1) ELSE '' END AS site,
+               CASE WHEN len(parts) = 2 THEN substr(parts[2], strpos(parts[2], '-') + 1) ELSE '' END AS loc
+        FROM q WHERE len(parts) <> 2 OR contains(parts[2], '-')),
+w AS (SELECT *, row_number() OVER (PARTITION BY path, serial, site ORDER BY current DESC NULLS LAST, k) AS rn FROM lab),
+tool AS (SELECT path, max(split_part(value, '-', 1)) AS tool FROM sheet_cells
+         WHERE sheet = 'macro' AND row = 4 AND col = 5 AND kind = 'text' GROUP BY path)
+SELECT w.path AS src_path, w.serial, w.site, w.loc, l.part_number, l.lot9, coalesce(tool.tool, 'No_Tool_data') AS tool,
+       w.volt, w.current, f.mtime AS test_time
+FROM w JOIN lot_master l ON w.serial = l.serial JOIN files f ON w.path = f.path LEFT JOIN tool ON w.path = tool.path
+WHERE w.rn = 1 AND l.part_number IS NOT NULL AND l.lot9 IS NOT NULL
+"""
