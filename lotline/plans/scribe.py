@@ -110,6 +110,14 @@ def scribe_monthly_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_batch(Tables(spark, base_dir).scribe_rows)
 
 
+def scribe_unmatched_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scribe records since the mark whose serial the lot master does not know."""
+    t = Tables(spark, base_dir)
+    cutoff = start_mark(t.job_marks, "scribe_records", AS_OF, 15, SLASH_MARK_FORMATS)
+    _, _, missing = scribe_records(t.scribe_rows, t.lot_master, cutoff)
+    return missing
+
+
 def scribe_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scribe documents since the saved mark (default look-back 15 days)."""
     t = Tables(spark, base_dir)

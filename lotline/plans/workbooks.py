@@ -273,6 +273,20 @@ def iv_leakage_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs
 
 
+def probe_label_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probe labels of recent probe workbooks that the leakage job quarantines
+    (one '_' but no '-' after it), by file and probe position."""
+    t = Tables(spark, base_dir)
+    _, bad = iv_leakage(t.source_files, t.sheet_cells, t.lot_master)
+    return bad.select(F.col("path").alias("src_path"), F.col("k").alias("probe"), "label")
+
+
+def film_sheet_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workbooks the film thickness job skips because no THK sheet qualifies."""
+    _, skipped = film_records(Tables(spark, base_dir).sheet_cells)
+    return skipped
+
+
 def unreadable_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probe workbooks that cannot be used."""
     t = Tables(spark, base_dir)
