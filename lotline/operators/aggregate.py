@@ -124,3 +124,13 @@ def first_failing(rules) -> Column:
         cond = F.coalesce(failed, F.lit(True))
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
     return out.otherwise(F.lit("kept"))
+
+
+def stamp_latest(df: DataFrame, by, ts: str, out: str = "latest_time") -> DataFrame:
+    """Give every row its group's latest time (a file's rows share one test time).
+
+    A grouped maximum joined back on the group key, so no group is gathered
+    into one task.
+    """
+    latest = df.groupBy(*by).agg(F.max(ts).alias(out))
+    return df.join(latest, list(by), "left")
