@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lotline.functions import (
     ISO_SECONDS,
     cut_at,
-    excel_day,
     number_failed,
     parse_time,
     plain_number,
