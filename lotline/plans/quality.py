@@ -16,14 +16,14 @@ from lotline.functions import (
     SHEET_TIME_FORMATS,
     SLASH_MARK_FORMATS,
     is_blank,
-    parse_time,
     short_serial,
     trim_ws,
+    with_time,
 )
 from lotline.operators.aggregate import first_failing
 from lotline.operators.validate import failed_fields, recent_condition
 from lotline.plans import epitaxy, particle
-from lotline.plans.serials import SCRIBE_NUMBERS, scribe_time
+from lotline.plans.serials import SCRIBE_NUMBERS, with_scribe_time
 from lotline.plans.sputter import AFM, THK, start_mark
 from lotline.sources.tables import Tables
 from lotline.sources.catalog import newest_file
@@ -80,7 +80,7 @@ def afm_stages(t: Tables, as_of=AS_OF) -> DataFrame:
 
 def scribe_stages(t: Tables, as_of=AS_OF) -> DataFrame:
     cutoff = start_mark(t.job_marks, "scribe_records", as_of, 15, SLASH_MARK_FORMATS)
-    rows = (t.scribe_rows.withColumn("test_time", scribe_time(t.scribe_rows, ("yyyy/M/d H:m:s",), trim=False))
+    rows = (with_scribe_time(t.scribe_rows, "test_time", ("yyyy/M/d H:m:s",), trim=False)
             .withColumn("lot", trim_ws("lot")).withColumn("serial", short_serial("lot")))
     rows = _lot_flags(rows, t.lot_master)
     rules = [("bad_time", F.col("test_time").isNull()),
@@ -95,8 +95,8 @@ def scribe_stages(t: Tables, as_of=AS_OF) -> DataFrame:
 def facet_stages(t: Tables, as_of=AS_OF) -> DataFrame:
     newest = newest_file(t.source_files.filter(F.col("length") > 0), ["facet_log_*.xlsx"]).select(
         F.col("path").alias("src_path"), F.lit(True).alias("_newest"))
-    rows = t.facet_rows.join(newest, "src_path", "left").withColumn(
-        "time", parse_time("meas_time", SHEET_TIME_FORMATS)).withColumn("serial", trim_ws("serial"))
+    rows = with_time(t.facet_rows.join(newest, "src_path", "left"), "time", "meas_time",
+                     SHEET_TIME_FORMATS).withColumn("serial", trim_ws("serial"))
     rows = _lot_flags(rows, t.lot_master)
     rules = [("not_newest_file", F.col("_newest").isNull()),
              ("too_old", ~recent_condition("time", as_of, days=30)),

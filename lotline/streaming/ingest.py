@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.functions import SHEET_TIME_FORMATS, parse_time, plain_number, short_serial, trim_ws, with_time
+from lotline.functions import SHEET_TIME_FORMATS, plain_number, short_serial, trim_ws, with_time
 from lotline.operators.validate import failed_fields
 
 BUCKETS = 64
@@ -74,11 +74,10 @@ def particle_rejects(typed: DataFrame) -> DataFrame:
 
 def typed_scribe(df: DataFrame) -> DataFrame:
     """Scribe records typed; ``ok`` is false when a numeric field is not a number."""
-    t = df.withColumn("failed", failed_fields(SCRIBE_NUMBERS))
+    t = with_time(df.withColumn("failed", failed_fields(SCRIBE_NUMBERS)), "test_time",
+                  F.concat(F.col("date"), F.lit(" "), F.col("time")), ("yyyy/M/d H:m:s",), trim=False)
     return t.withColumns({
         "ok": F.size("failed") == 0,
-        "test_time": parse_time(F.concat(F.col("date"), F.lit(" "), F.col("time")), ("yyyy/M/d H:m:s",),
-                                trim=False),
         "serial": short_serial(trim_ws("lot")),
         **{c: plain_number(c) for c in SCRIBE_NUMBERS},
     })
