@@ -24,7 +24,7 @@ from lotline.functions import (
 from lotline.operators.aggregate import high_water_mark, latest_per_key
 from lotline.operators.enrich import enrich_lots
 from lotline.operators.reshape import to_measurements
-from lotline.operators.validate import cast_fields, cutoff_time
+from lotline.operators.validate import cast_fields, cutoff_time, retain_all_recent
 from lotline.sources.tables import Tables, single_value
 from lotline.plans import duck as _d
 
@@ -87,7 +87,7 @@ def afm_profile(afm: DataFrame, lots: DataFrame, cutoff) -> tuple[DataFrame, Dat
     """(documents, rejects) of the AFM job: process and measurement times must
     both reach the cutoff; part number and lot must both be known."""
     c = F.lit(to_datetime(cutoff)).cast("timestamp_ntz")
-    recent = keyed_serial(afm.filter((F.col("start_time") >= c) & (F.col("measured_time") >= c)))
+    recent = keyed_serial(retain_all_recent(afm, ["start_time", "measured_time"], c))
     typed = cast_fields(enrich_lots(recent, lots, require_lot9=True), AFM)
     kept = typed.filter("ok")
     rejects = typed.filter(~F.col("ok"))
