@@ -103,10 +103,14 @@ def cutoff_time(as_of, days: int = 0, months: int = 0) -> dt.datetime:
 
 
 def retain_all_recent(df: DataFrame, ts_cols, cutoff) -> DataFrame:
-    """Every listed time must reach the cutoff (a NULL fails)."""
+    """Every listed time must reach the cutoff (a NULL fails).
+
+    Plain comparisons (a NULL drops the row in a filter anyway), so each one
+    is pushed into the scan.
+    """
     cond = None
     for c in ts_cols:
-        x = F.coalesce(F.col(c) >= cutoff, F.lit(False))
+        x = F.col(c) >= cutoff
         cond = x if cond is None else cond & x
     return df.filter(cond)
 

@@ -37,3 +37,8 @@ def test_look_back_reaches_the_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_of(sputter.enrich_with_lots(spark, sf001))
     assert "ReadSchema: struct<src_path:string,src_row:bigint,serial:string>" in plan
+
+
+def test_both_afm_times_reach_the_scan(spark, sf001):
+    plan = plan_of(sputter.afm_profile_documents(spark, sf001))
+    assert "GreaterThanOrEqual(start_time," in plan and "GreaterThanOrEqual(measured_time," in plan
