@@ -19,6 +19,8 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduc
 
 
 def plan_of(df) -> str:
+    # Plan strings cut scan metadata (pushed filters) at this length by default.
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
