@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lotline.functions import (
     is_blank,
     number_failed,
-    parse_time,
     plain_number,
     to_datetime,
     ts_lit,
@@ -125,7 +124,3 @@ def non_blank(df: DataFrame, col: str) -> DataFrame:
     """Drop rows whose value is NULL or only white space."""
     return df.filter(~is_blank(col))
 
-
-def parsed(df: DataFrame, src: str, out: str, formats) -> DataFrame:
-    """Add a parsed time column."""
-    return df.withColumn(out, parse_time(src, formats))
