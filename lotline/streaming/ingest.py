@@ -96,12 +96,12 @@ def scribe_rejects(typed: DataFrame) -> DataFrame:
 
 def ingest(spark: SparkSession, source_dir: str, schema, table: str, rejects: str,
            checkpoint: str, keys, typed: Callable, rows: Callable, bad: Callable,
-           max_files: int = 16, wait: bool = True):
+           max_files: int = 16, wait: bool = True, every: str | None = None):
     """Run one ingestion pass over the files that have landed.
 
-    ``trigger(availableNow=True)`` processes everything present in bounded
-    micro-batches and stops; run it on a schedule, or switch the trigger to
-    ``processingTime`` for a long-running query.
+    By default ``trigger(availableNow=True)`` processes everything present in
+    bounded micro-batches and stops (run it on a schedule); with ``every``
+    (for example ``"1 minute"``) the query keeps running and is returned.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
               .parquet(source_dir))
@@ -114,12 +114,13 @@ def ingest(spark: SparkSession, source_dir: str, schema, table: str, rejects: st
         finally:
             t.unpersist()
 
-    q = (stream.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     if wait:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
 
 
 def ingest_particles(spark: SparkSession, source_dir: str, schema, table: str, rejects: str,

@@ -48,17 +48,23 @@ def bucket_peaks(stream: DataFrame, minutes: int = 120, lateness: str = "2 days"
 
 
 def run_bucket_peaks(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint: str,
-                     minutes: int = 120, lateness: str = "2 days", max_files: int = 16):
-    """Process all landed files and append closed buckets to a Parquet table.
+                     minutes: int = 120, lateness: str = "2 days", max_files: int = 16,
+                     every: str | None = None):
+    """Append closed buckets to a Parquet table as files land.
 
-    The file sink commits each micro-batch with its own log, so a restart from
-    the checkpoint neither duplicates nor loses buckets.
+    By default one pass processes every landed file and stops (run it on a
+    schedule); with ``every`` (for example ``"5 minutes"``) the query keeps
+    running and the handle is returned without waiting. The file sink commits
+    each micro-batch with its own log, so a restart from the checkpoint
+    neither duplicates nor loses buckets.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
               .parquet(source_dir))
-    q = (bucket_peaks(stream, minutes, lateness).writeStream.format("parquet")
-         .outputMode("append").option("path", out_dir)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+    writer = (bucket_peaks(stream, minutes, lateness).writeStream.format("parquet")
+              .outputMode("append").option("path", out_dir)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
