@@ -106,6 +106,15 @@ def daily_serial_sketches(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
             .agg(F.hll_sketch_agg("serial", lg_k).alias("sketch")))
 
 
+def rollup_serials(sketches: DataFrame, grain: str = "month") -> DataFrame:
+    """Estimated distinct serials per operation and coarser period (week,
+    month, year), merged from the daily sketches without touching events."""
+    period = F.date_trunc(grain, F.col("day")).cast("date").alias("period")
+    return (sketches.groupBy("operation", period)
+            .agg(F.hll_union_agg("sketch").alias("sketch"))
+            .select("operation", "period", F.hll_sketch_estimate("sketch").cast("double").alias("approx_serials")))
+
+
 def approx_daily_serials(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct serials per (operation, day)."""
     return daily_serial_sketches(events, lg_k).select(

@@ -203,3 +203,15 @@ def test_pick_response(spark):
     df = spark.createDataFrame(turns, "conv_id string, turn string, role string, text string")
     got = {r["conv_id"]: (r["turn"], r["html"]) for r in pick_response(df).collect()}
     assert got == {"c1": ("1", "<HTML>ok</HTML>"), "c2": ("x", "plain")}
+
+
+def test_sketch_rollup_matches_distinct_counts(spark):
+    from lotline.plans.serials import daily_serial_sketches, rollup_serials
+
+    events = spark.createDataFrame(
+        [(f"S{i % 37}", "sputter", T(2026, 1, 1 + i % 28, 3)) for i in range(300)]
+        + [(f"S{i}", "afm", T(2026, 2, 1 + i % 5)) for i in range(12)],
+        "serial string, operation string, time timestamp_ntz")
+    got = {(r["operation"], r["period"]): r["approx_serials"]
+           for r in rollup_serials(daily_serial_sketches(events)).collect()}
+    assert got == {("sputter", dt.date(2026, 1, 1)): 37.0, ("afm", dt.date(2026, 2, 1)): 12.0}
