@@ -4,7 +4,7 @@
     python -m lotline particle_two_hour_peaks --tables /data/fab --out /out/peaks
     python -m lotline run_bar_thickness --tables /data/fab --out /share/bar --marks /share/marks
 
-A query job writes its result as Parquet to ``--out``; a ``run_*`` job
+A query job writes its result as Parquet to ``--out`` (a new folder); a ``run_*`` job
 publishes its documents or CSV batches (with pointers, rejects and marks)
 below ``--out``.
 """
@@ -61,7 +61,7 @@ def main(argv=None) -> None:
             kwargs["marks"] = MarkStore(args.marks)
         fn(spark, args.tables, args.out, **kwargs)
     elif args.job in queries:
-        queries[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        queries[args.job](spark, args.tables).write.parquet(args.out)
     else:
         parser.error(f"unknown job {args.job!r}; try 'list'")
 

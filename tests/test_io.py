@@ -11,7 +11,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from lotline.sinks.files import write_documents, write_line_files
-from lotline.sinks.state import MarkStore, merge_into_table
+from lotline.sinks.state import MarkStore, append_new_rows, merge_into_table, read_keyed_table
 from lotline.sources.csvscan import scan_csv
 from lotline.sources.workbook import read_workbooks, split_unreadable
 from lotline.streaming import ingest, peaks
@@ -110,7 +110,7 @@ def test_merge_into_table_converges(spark):
     incoming = spark.createDataFrame([("a", 1, 1.5), ("c", 1, 3.0)], "serial string, t int, v double")
     assert merge_into_table(incoming, table, ["serial", "t"]) == 2
     assert merge_into_table(incoming, table, ["serial", "t"]) == 0
-    got = sorted(tuple(r) for r in spark.read.parquet(table).select("serial", "t", "v").collect())
+    got = sorted(tuple(r) for r in read_keyed_table(spark, table, ["serial", "t"]).select("serial", "t", "v").collect())
     assert got == [("a", 1, 1.5), ("b", 1, 2.0), ("c", 1, 3.0)]
 
 
@@ -159,3 +159,11 @@ def test_peak_stream_emits_closed_buckets_once(spark):
     peaks.run_bucket_peaks(spark, src, df.schema, out, ck)
     got = sorted((r["bucket_start"], r["src_row"]) for r in spark.read.parquet(out).collect())
     assert got == [(dt.datetime(2026, 1, 1, 0, 0), 3), (dt.datetime(2026, 1, 1, 2, 0), 5)]
+
+
+def test_append_new_rows_is_idempotent(spark):
+    table = os.path.join(scratch(), "ledger")
+    df = spark.createDataFrame([("a", "p", 1), ("b", "p", 2), ("a", "p", 1)], "stage string, src_path string, src_row long")
+    append_new_rows(df, table, ["stage", "src_path", "src_row"], ["stage"])
+    append_new_rows(df, table, ["stage", "src_path", "src_row"], ["stage"])
+    assert spark.read.parquet(table).count() == 2
