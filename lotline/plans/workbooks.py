@@ -280,6 +280,15 @@ def probe_label_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad.select(F.col("path").alias("src_path"), F.col("k").alias("probe"), "label")
 
 
+def step_height_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recent step-height records rejected for a measure cell that is not a
+    plain number (error cells included), with the failing fields."""
+    t = Tables(spark, base_dir)
+    _, rejects = step_height(t.sheet_cells, t.lot_master)
+    return rejects.select(F.col("path").alias("src_path"), F.col("col").cast("int").alias("col"), "serial",
+                          "test_time", "failed")
+
+
 def film_sheet_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Workbooks the film thickness job skips because no THK sheet qualifies."""
     _, skipped = film_records(Tables(spark, base_dir).sheet_cells)
