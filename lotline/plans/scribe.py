@@ -179,3 +179,13 @@ SELECT key_serial AS serial, tt AS test_time, part_number, lot9, tlot AS lot, op
        {_d.excel_day('tt')} AS excel_day, record_no AS sort_number, src_path
 FROM r WHERE rn = 1
 """
+
+SCRIBE_UNMATCHED_RECORDS_SQL = f"""
+WITH m AS (SELECT coalesce((SELECT {_d.parse('mark', ('yyyy/M/d H:m:s', 'yyyy/M/d H:m'), do_trim=False)}
+                            FROM job_marks WHERE job = 'scribe_records'),
+                           TIMESTAMP '2026-12-17 00:00:00') AS cutoff)
+SELECT s.src_path, s.record_no, substr({_d.trim('s.lot')}, 5, 5) AS serial
+FROM {_ST} s, m
+WHERE s.tt >= m.cutoff AND s.lot IS NOT NULL
+  AND substr({_d.trim('s.lot')}, 5, 5) NOT IN (SELECT serial FROM lot_master)
+"""

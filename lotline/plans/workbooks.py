@@ -463,3 +463,9 @@ SELECT w.path AS src_path, w.serial, w.site, w.loc, l.part_number, l.lot9, coale
 FROM w JOIN lot_master l ON w.serial = l.serial JOIN files f ON w.path = f.path LEFT JOIN tool ON w.path = tool.path
 WHERE w.rn = 1 AND l.part_number IS NOT NULL AND l.lot9 IS NOT NULL
 """
+
+FILM_SHEET_MISSES_SQL = f"""
+SELECT DISTINCT path, 'no matching sheet' AS reason FROM sheet_cells
+WHERE path NOT IN (SELECT path FROM (SELECT DISTINCT path, sheet, {_VERSION} AS version FROM sheet_cells)
+                   WHERE version IS NOT NULL)
+"""
