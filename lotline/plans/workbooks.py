@@ -398,6 +398,9 @@ FROM r WHERE has_time AND {_d.parse('time', _d.ISO, do_trim=False)} >= TIMESTAMP
 _STEP_MEASURES_SQL = ", ".join(
     f"max(CASE WHEN n = {n} THEN value END) AS {name}, bool_or(n = {n} AND kind = 'error') AS {name}_err"
     for n, name in STEP_FIELDS.items())
+_STEP_BAD = " OR ".join(f"{_d.failed(m)} OR coalesce({m}_err, false)" for m in STEP_MEASURES)
+_STEP_FAILED = ("list_filter([" + ", ".join(f"CASE WHEN {_d.failed(m)} OR coalesce({m}_err, false) THEN '{m}' END"
+                                            for m in STEP_MEASURES) + "], lambda x: x IS NOT NULL)")
 STEP_HEIGHT_DOCUMENTS_SQL = f"""
 WITH d AS (SELECT * FROM sheet_cells WHERE sheet = 'data' AND col >= 3),
 nr AS (SELECT path, row, dense_rank() OVER (PARTITION BY path ORDER BY row) AS n
@@ -408,9 +411,9 @@ h AS (SELECT path, col, string_split(value, chr(10)) AS h FROM d WHERE row = 2),
 r AS (SELECT h.path, h.col, {_d.parse('h.h[1]', _d.ISO, do_trim=False)} AS test_time, {_d.trim('h.h[2]')} AS serial,
              h.h[3] AS wg_type, f.* EXCLUDE (path, col)
       FROM h LEFT JOIN f ON h.path = f.path AND h.col = f.col),
-k AS (SELECT r.*, l.part_number FROM r JOIN lot_master l ON r.serial = l.serial
-      WHERE r.test_time >= TIMESTAMP '2026-12-01 00:00:00' AND l.part_number IS NOT NULL
-        AND NOT ({" OR ".join(f"{_d.failed(m)} OR coalesce({m}_err, false)" for m in STEP_MEASURES)})),
+j AS (SELECT r.*, l.part_number FROM r JOIN lot_master l ON r.serial = l.serial
+      WHERE r.test_time >= TIMESTAMP '2026-12-01 00:00:00' AND l.part_number IS NOT NULL),
+k AS (SELECT * FROM j WHERE NOT ({_STEP_BAD})),
 v AS (SELECT serial, test_time, 'EA' AS variant, part_number, wg_type, {_d.plain('Aa_EA')} AS aa, {_d.plain('Ah_EA')} AS ah,
              {_d.plain('Dh_EA')} AS dh, {_d.plain('V_EA_Max')} AS v_max,
              CASE WHEN verdict = '合格' THEN 'Passed' ELSE 'Fail' END AS status, CAST(col AS INTEGER) AS sort_number,
@@ -469,3 +472,18 @@ SELECT DISTINCT path, 'no matching sheet' AS reason FROM sheet_cells
 WHERE path NOT IN (SELECT path FROM (SELECT DISTINCT path, sheet, {_VERSION} AS version FROM sheet_cells)
                    WHERE version IS NOT NULL)
 """
+
+def _ctes_before(sql: str, marker: str) -> str:
+    """The WITH clause of ``sql`` up to the CTE starting at ``marker``."""
+    return sql[:sql.index(marker)].rstrip().rstrip(",")
+
+
+STEP_HEIGHT_REJECTS_SQL = _ctes_before(STEP_HEIGHT_DOCUMENTS_SQL, "k AS (SELECT * FROM j") + f"""
+SELECT path AS src_path, CAST(col AS INTEGER) AS col, serial, test_time, {_STEP_FAILED} AS failed
+FROM j WHERE {_STEP_BAD}
+"""
+
+PROBE_LABEL_REJECTS_SQL = _ctes_before(IV_LEAKAGE_DOCUMENTS_SQL, "lab AS (") + """
+SELECT path AS src_path, CAST(k AS INTEGER) AS probe, label FROM q
+WHERE len(parts) = 2 AND NOT contains(parts[2], '-')
+"""
