@@ -31,7 +31,7 @@ def text_digest(text: Column) -> Column:
 
 
 def _positions(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    return (mix(keys[:, level % 4] + np.uint64(level) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(size)).astype(np.int64)
+    return (mix(keys[:, level % 4] ^ np.uint64(level)) % np.uint64(size)).astype(np.int64)
 
 
 def build_levels(keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
