@@ -6,11 +6,14 @@ documents connected by links form a group.
 
 1. BagMinHash gives every document a signature whose registers agree between two
    documents with a chance equal to that similarity.
-2. Bands of registers put likely pairs into buckets. In each bucket, the documents
-   are compared with its first one; later, only documents that are not yet
-   connected with the bucket's main group are compared with the others in it.
-   So a bucket of many copies costs one comparison each, and no link is lost.
-3. A candidate pair counts after its two bags are compared in full.
+2. Bands of registers put likely pairs into buckets. In each bucket all documents are
+   compared with its most central one, the one that shares the most buckets with
+   others; of many variants of a text that is the least changed one. So a bucket costs
+   one comparison for each document, however large it is.
+3. Where documents stay apart from the centre, all that were compared with it meet
+   again on register values that the centre does not have. Two documents that are
+   closer to each other than to the centre share such values.
+4. A pair is linked only after its two bags are compared in full.
 """
 
 from __future__ import annotations
@@ -174,14 +177,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.slice("registers", i * ROWS + 1, ROWS)))
     singles = signed.where("size > 0").join(first.select(F.col("first_id").alias("id")), "id", "left_semi")
     buckets = singles.select("id", band.alias("band", "part")).select("id", F.xxhash64("band", "part").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    shared = saved(buckets.join(leaders.select("bucket", "leader"), "bucket").distinct(), "buckets")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = saved(buckets.join(sizes, "bucket"), "buckets")
+    weights = shared.groupBy("id").agg(F.sum("size").alias("weight"))
+    bags = saved(rows.join(weights, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_pack_bags, f"id {kind}, bag binary"), "bags")
 
-    near = shared.select("id").distinct()
-    bags = saved(rows.join(near, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_pack_bags, f"id {kind}, bag binary"), "bags")
-    pairs = shared.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = saved(_with_centres(shared.select(F.col("bucket").alias("place"), "id").join(weights, "id")), "pairs")
     links = saved(_verified(pairs, bags), "links")
-    links = links.union(saved(_verified(_open_pairs(shared, components(links)), bags), "links"))
+    again = _second_look(pairs, components(links), signed.join(weights, "id").select("id", "weight", "registers"))
+    links = links.union(saved(_verified(again, bags), "links"))
 
     groups = components(links).toDF("first_id", "component")
     groups = first.join(groups, "first_id", "left").select(*bag, F.coalesce("component", "first_id").alias("group_id"))
@@ -190,23 +194,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def _open_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs within buckets that no link connects yet, not even through others.
+def _with_centres(places: DataFrame) -> DataFrame:
+    """Pairs of the document with the largest weight in each place (``a``) with all others there (``b``)."""
+    centres = places.groupBy("place").agg(F.max_by("id", F.struct("weight", "id")).alias("a"))
+    return places.join(centres, "place").where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
-    One side is never in the bucket's largest group, so the number of pairs follows
-    the documents that are still apart and not the square of the bucket.
-    """
-    members = shared.join(groups.toDF("id", "component"), "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component")
-    )
-    sizes = members.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    open_members = saved(members.join(largest, "bucket"), "open_buckets")
-    apart = open_members.where("component <> largest").select("bucket", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    pairs = apart.join(open_members, "bucket").where("component <> of_x")
-    return pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs that no chain of links connects."""
+    of_a, of_b = groups.toDF("a", "of_a"), groups.toDF("b", "of_b")
+    joined = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+    return joined.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
+def _second_look(pairs: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs among the documents around a centre, where some of them are still apart from it."""
+    around = pairs.join(_apart(pairs, groups).select("a").distinct(), "a", "left_semi")
+    of_centre = signed.select(F.col("id").alias("a"), F.col("registers").alias("of_a"))
+    around = around.join(of_centre, "a").join(signed.withColumnRenamed("id", "b"), "b")
+    other = F.filter(F.transform("registers", lambda x, i: F.when(x != F.col("of_a")[i], F.xxhash64("a", i, x))), lambda x: x.isNotNull())
+    places = around.select(F.explode(other).alias("place"), F.col("b").alias("id"), "weight")
+    return _apart(_with_centres(places), groups)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
