@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -27,18 +28,17 @@ from pyspark.sql import functions as F
 SEQUENCE = 2048
 #: The id that ends each document.
 END = 1
-#: Words of which each worker remembers the ids.
-KNOWN_WORDS = 1 << 17
 #: Longer texts are encoded in parts of about this many characters.
 LONG_TEXT = 1 << 20
 
+_CUT = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 _PIECES = "doc_id {}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 #: The split pattern of the byte-level vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoder(path: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids (little-endian 32-bit) for a byte-level BPE file.
+def load_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, with the end id, for a byte-level BPE file.
 
     The file is a ``tokenizers`` JSON file whose merges have the order of their ids.
     The ids equal those of ``tokenizers`` without added special tokens; ``tiktoken``
@@ -54,28 +54,20 @@ def load_encoder(path: str) -> Callable[[str], bytes]:
     ranks = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
     encoding = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def encode(text: str) -> bytes:
-        return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+    def encode(text: str) -> np.ndarray:
+        ids = array("I")
+        for part in _parts(text):
+            ids.fromlist(encoding.encode(part, allowed_special="all"))
+        ids.append(END)
+        return np.frombuffer(ids, np.uint32)
 
-    @lru_cache(KNOWN_WORDS)
-    def encode_word(word: str) -> bytes:
-        return encode(" " + word)
-
-    spaces = re.compile(r"\s\s")
-
-    def encode_text(text: str) -> bytes:
-        if spaces.search(text):
-            return b"".join(map(encode, _parts(text)))
-        first, *rest = text.split(" ")  # no token reaches over a single space from before it
-        return encode(first) + b"".join(map(encode_word, rest))
-
-    return encode_text
+    return encode
 
 
 def _parts(text: str) -> Iterator[str]:
     """A long text in parts that begin at a single space between two letters, where every token ends."""
     at = 0
-    while len(text) - at > LONG_TEXT and (cut := re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])").search(text, at + LONG_TEXT)):
+    while len(text) - at > LONG_TEXT and (cut := _CUT.search(text, at + LONG_TEXT)):
         yield text[at : cut.start()]
         at = cut.start()
     yield text[at:]
@@ -155,13 +147,12 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer)
         packer = Packer(length, TaskContext.get().partitionId() << 40)
-        end = np.array([END], "<u4").tobytes()
         for batch in batches:
             ids = batch.column(0)
             for at in range(0, len(ids), 256):
                 pieces = []
                 for i, text in enumerate(pc.fill_null(batch.column(1)[at : at + 256], "")):
-                    pieces += packer.add(ids[at + i], np.frombuffer(encode(text.as_py()) + end, "<u4"))
+                    pieces += packer.add(ids[at + i], encode(text.as_py()))
                 yield _table(pieces, ids.type)
             kind = ids.type
         if packer.next or packer.count.any():
@@ -173,7 +164,7 @@ def pack_documents(
 
 
 @lru_cache(1)
-def _encoder(path: str) -> Callable[[str], bytes]:
+def _encoder(path: str) -> Callable[[str], np.ndarray]:
     return load_encoder(path)
 
 
