@@ -147,6 +147,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer)
         packer = Packer(length, TaskContext.get().partitionId() << 40)
+        kind = None
         for batch in batches:
             ids = batch.column(0)
             for at in range(0, len(ids), 256):
@@ -155,7 +156,7 @@ def pack_documents(
                     pieces += packer.add(ids[at + i], encode(text.as_py()))
                 yield _table(pieces, ids.type)
             kind = ids.type
-        if packer.next or packer.count.any():
+        if kind is not None:
             yield _table(list(packer.finish()), kind)
 
     kind = docs.schema[id_column].dataType.simpleString()
