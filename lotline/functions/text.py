@@ -133,7 +133,8 @@ def plain_decimal_text(c, max_decimals: int = 17) -> Column:
 
     Never uses an exponent, and a whole number keeps one decimal ('150.0').
     The number of decimals is the smallest k in 1..max_decimals whose '%.kf'
-    rendering parses back to the value.
+    rendering parses back to the value. A smaller number takes its digits from
+    Spark's own text, with the decimal point moved.
     """
     x = as_col(c)
 
@@ -149,7 +150,15 @@ def plain_decimal_text(c, max_decimals: int = 17) -> Column:
     k = F.array_min(F.filter(F.sequence(F.lit(1), F.lit(max_decimals)),
                              lambda k: fmt(k).try_cast("double") == x))
     return F.when(x.isNull(), F.lit(None).cast("string")).when(fast, s).otherwise(
-        F.coalesce(fmt(k), s))
+        F.coalesce(fmt(k), _without_exponent(s)))
+
+
+def _without_exponent(s: Column) -> Column:
+    """'-1.25E-19' as '-0.000...125'; text without a negative exponent stays."""
+    digits = F.regexp_replace(F.regexp_replace(s, "E.*$", ""), r"[-.]|\.0$", "")
+    zeros = F.repeat(F.lit("0"), F.regexp_extract(s, "E-([0-9]+)$", 1).try_cast("int") - 1)
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    return F.when(s.contains("E-"), F.concat(sign, F.lit("0."), zeros, digits)).otherwise(s)
 
 
 def csv_field(c) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions import trim_ws
-from lotline.sources.tables import bounded_rows
 
 
 def enrich_lots(df: DataFrame, lots: DataFrame, on: str = "serial",
@@ -57,40 +56,28 @@ def filter_ids(lots: DataFrame, prefixes=None, exclude_part: str | None = "NA-PA
     return out
 
 
-# Ordered material rules are a small fixed table; more than this many rules
-# would call for a join-based form instead of one CASE expression.
-MAX_RULES = 500
-
-
-def material_rule_expr(rules: DataFrame, material_col: str = "material"):
-    """One native CASE expression: the first rule (lowest priority) whose
-    pattern occurs in the material text, as a struct, else NULL."""
-    rows = bounded_rows(rules.orderBy("priority", "pattern"), MAX_RULES)
-    m = F.col(material_col)
-    out = None
-    for r in rows:
-        val = F.struct(F.lit(r["priority"]).cast("int").alias("priority"),
-                       F.lit(r["part_number"]).cast("string").alias("part_number"),
-                       F.lit(r["chip_number"]).cast("string").alias("chip_number"),
-                       F.lit(r["assembly_number"]).cast("string").alias("assembly_number"))
-        cond = m.contains(r["pattern"])
-        out = F.when(cond, val) if out is None else out.when(cond, val)
-    if out is None:
-        return F.lit(None).cast("struct<priority:int,part_number:string,"
-                                "chip_number:string,assembly_number:string>")
-    return out
-
-
 def classify_material(df: DataFrame, rules: DataFrame, material_col: str = "material") -> DataFrame:
     """Part, chip and assembly numbers from the first matching material rule.
 
-    Rows whose material matches no rule, or is NULL, drop.
+    The rule with the smallest priority whose pattern occurs in the material text
+    wins. Each different text is cut into its substrings of the patterns' lengths,
+    which meet the patterns in an equi-join, so any number of rules works. Rows
+    whose material matches no rule, or is NULL, drop.
     """
-    return (df.withColumn("_rule", material_rule_expr(rules, material_col))
-            .filter(F.col("_rule").isNotNull())
-            .withColumns({k: F.col(f"_rule.{k}") for k in
-                          ("priority", "part_number", "chip_number", "assembly_number")})
-            .drop("_rule"))
+    fields = ["priority", "part_number", "chip_number", "assembly_number"]
+    lengths = [r[0] for r in rules.select(F.length("pattern")).where("pattern is not null").distinct().collect()]
+    material = F.col("_material")
+
+    def substrings(size):
+        starts = F.sequence(F.lit(1), F.greatest(F.length(material) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.substr(material, at, size))
+
+    pieces = F.array_distinct(F.flatten(F.transform(F.array(*map(F.lit, lengths)).cast("array<int>"), substrings)))
+    texts = df.select(F.col(material_col).alias("_material")).where("_material is not null").distinct()
+    hits = texts.select("_material", F.explode(pieces).alias("pattern")).join(rules.select("pattern", *fields), "pattern")
+    first = hits.groupBy("_material").agg(F.min_by(F.struct(*fields), F.struct("priority", "pattern")).alias("_rule"))
+    found = df.join(first, F.col(material_col) == material).withColumns({k: F.col(f"_rule.{k}") for k in fields})
+    return found.drop("_rule", "_material")
 
 
 def attach_cells(df: DataFrame, cells: DataFrame, refs: dict, on: str = "path") -> DataFrame:
