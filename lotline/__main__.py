@@ -15,10 +15,10 @@ import argparse
 import inspect
 
 from lotline.plans import (
-    coating, epitaxy, facet, files, jobs, particle, publish, quality, scribe, serials, sputter, web, workbooks,
+    coating, epitaxy, facet, files, jobs, monitoring, particle, publish, quality, scribe, serials, sputter, web, workbooks,
 )
 
-MODULES = (particle, sputter, serials, facet, scribe, coating, epitaxy, workbooks, files, web, quality, publish)
+MODULES = (particle, sputter, serials, facet, scribe, coating, epitaxy, workbooks, files, web, quality, publish, monitoring)
 
 
 def query_jobs() -> dict:
@@ -43,6 +43,7 @@ def main(argv=None) -> None:
     parser.add_argument("--tables", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--marks", help="folder of saved progress marks (run_* jobs)")
+    parser.add_argument("--run-id", help="name of this run's batch (jobs that write one batch per run)")
     args = parser.parse_args(argv)
     queries, runs = query_jobs(), run_jobs()
     if args.job == "list":
@@ -59,6 +60,8 @@ def main(argv=None) -> None:
         if "marks" in inspect.signature(fn).parameters and args.marks:
             from lotline.sinks.state import MarkStore
             kwargs["marks"] = MarkStore(args.marks)
+        if "run_id" in inspect.signature(fn).parameters and args.run_id:
+            kwargs["run_id"] = args.run_id
         fn(spark, args.tables, args.out, **kwargs)
     elif args.job in queries:
         queries[args.job](spark, args.tables).write.parquet(args.out)
