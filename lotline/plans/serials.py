@@ -32,9 +32,11 @@ SCRIBE_NUMBERS = ["needle_no", "scribe_length", "scribe_force", "unseparate", "p
 EVENT_COLS = ["serial", "operation", "time", "src_path", "src_row"]
 
 
-def _event(df: DataFrame, operation: str, serial, time, row="src_row") -> DataFrame:
+def _event(df: DataFrame, operation: str, serial, time, row="src_row", text=None, number=None) -> DataFrame:
     return df.select(trim_ws(serial).alias("serial"), F.lit(operation).alias("operation"),
-                     time.alias("time"), F.col("src_path"), F.col(row).alias("src_row"))
+                     time.alias("time"), F.col("src_path"), F.col(row).alias("src_row"),
+                     F.lit(None).cast("string").alias("text") if text is None else F.col(text).alias("text"),
+                     F.lit(None).cast("double").alias("number") if number is None else F.col(number).alias("number"))
 
 
 def scribe_time(scribe: DataFrame, formats=SHEET_TIME_FORMATS, trim: bool = True) -> F.Column:
@@ -48,21 +50,24 @@ def with_scribe_time(scribe: DataFrame, out: str, formats=SHEET_TIME_FORMATS, tr
 
 
 def serial_events(t: Tables) -> DataFrame:
-    """(serial, operation, time, src_path, src_row) of every log; blank serials
-    and missing or unparsable times are dropped."""
+    """(serial, operation, time, src_path, src_row) of every log, with the record's
+    result as ``text`` and ``number``; blank serials and missing or unparsable
+    times are dropped."""
     parts = [
-        _event(t.sputter_rows, "sputter", F.col("serial"), F.col("start_time")),
-        _event(t.afm_rows, "afm", F.col("serial"), F.col("start_time")),
-        _event(with_time(t.facet_rows, "ts", "meas_time"), "facet", F.col("serial"), F.col("ts")),
-        _event(with_scribe_time(t.scribe_rows, "ts"), "scribe", short_serial("lot"), F.col("ts"), "record_no"),
+        _event(t.sputter_rows, "sputter", F.col("serial"), F.col("start_time"), text="thk_avg"),
+        _event(t.afm_rows, "afm", F.col("serial"), F.col("start_time"), text="verdict"),
+        _event(with_time(t.facet_rows, "ts", "meas_time"), "facet", F.col("serial"), F.col("ts"),
+               text="verdict", number="result"),
+        _event(with_scribe_time(t.scribe_rows, "ts"), "scribe", short_serial("lot"), F.col("ts"), "record_no",
+               text="peeling"),
     ]
     coating = t.coating_rows.select(
-        "src_path", "src_row", "start_time",
+        "src_path", "src_row", "start_time", "reflectivity",
         F.explode(F.split("serials", "/", -1)).alias("piece"))
-    parts.append(_event(coating, "coating", first_token("piece"), F.col("start_time")))
+    parts.append(_event(coating, "coating", first_token("piece"), F.col("start_time"), number="reflectivity"))
     epi = with_time(t.epitaxy_rows, "run_ts", "run_time").select(
-        "src_path", "src_row", "run_ts", F.explode(F.array("serial_a", "serial_b", "serial_c")).alias("slot"))
-    parts.append(_event(epi, "epitaxy", cut_at("slot", "("), F.col("run_ts")))
+        "src_path", "src_row", "run_ts", "batch", F.explode(F.array("serial_a", "serial_b", "serial_c")).alias("slot"))
+    parts.append(_event(epi, "epitaxy", cut_at("slot", "("), F.col("run_ts"), text="batch"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -82,6 +87,32 @@ def history(events: DataFrame) -> DataFrame:
                  F.max("time").alias("last_time")))
 
 
+# Columns of a serial's card per process step: the step's time, then its results.
+CARD_COLUMNS = {
+    "epitaxy": {"epitaxy_time": "time", "batch": "text"},
+    "sputter": {"sputter_time": "time", "thk_avg": "text"},
+    "afm": {"afm_time": "time", "afm_verdict": "text"},
+    "coating": {"coating_time": "time", "reflectivity": "number"},
+    "facet": {"facet_time": "time", "facet_result": "number", "facet_verdict": "text"},
+    "scribe": {"scribe_time": "time", "peeling": "text"},
+}
+
+
+def history_cards(events: DataFrame, lots: DataFrame) -> DataFrame:
+    """One card per known serial: part, lot and the latest record of every step.
+
+    The latest record has the largest time, then file, then row; its missing
+    results stay missing. All steps come from one aggregate, combined before the
+    shuffle, so a serial that recurs everywhere costs one row per task.
+    """
+    record = F.struct("time", "src_path", "src_row", "text", "number")
+    last = [F.max(F.when(F.col("operation") == step, record)).alias(step) for step in CARD_COLUMNS]
+    steps = sum((F.col(step).isNotNull().cast("int") for step in CARD_COLUMNS), F.lit(0))
+    values = [F.col(f"{step}.{field}").alias(name) for step, fields in CARD_COLUMNS.items() for name, field in fields.items()]
+    return (events.groupBy("serial").agg(*last).join(lots.select("serial", "part_number", "lot9"), "serial")
+            .select("serial", "part_number", "lot9", steps.alias("steps_done"), *values))
+
+
 def coverage(hist: DataFrame, lots: DataFrame) -> DataFrame:
     """Distinct serials and records per (part number, operation); unknown
     serials form the NULL part group."""
@@ -186,6 +217,12 @@ def serial_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history(serial_events(Tables(spark, base_dir)))
 
 
+def lot_history_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Part, lot and latest result of every process step of each known serial."""
+    t = Tables(spark, base_dir)
+    return history_cards(serial_events(t), t.lot_master)
+
+
 def part_operation_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct serials and records per part number and operation."""
     t = Tables(spark, base_dir)
@@ -226,9 +263,10 @@ def filter_serial_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB), stating the same results ------------------------
 
-def _ev(table: str, op: str, serial: str, time: str, row: str = "src_row", src: str | None = None) -> str:
+def _ev(table: str, op: str, serial: str, time: str, row: str = "src_row", src: str | None = None,
+        result: str = "") -> str:
     return (f"SELECT {_d.trim(serial)} AS serial, '{op}' AS operation, {time} AS time, src_path, "
-            f"{row} AS src_row FROM {src or table}")
+            f"{row} AS src_row{result and ', ' + result} FROM {src or table}")
 
 
 _SCRIBE_TIME = _d.parse("date || ' ' || time", _d.SHEET)
@@ -250,6 +288,27 @@ SELECT serial, operation, count(*) AS records, min(time) AS first_time, max(time
 FROM e GROUP BY serial, operation
 """
 
+_RESULTS = " UNION ALL BY NAME ".join([
+    _ev("sputter_rows", "sputter", "serial", "start_time", result="thk_avg"),
+    _ev("afm_rows", "afm", "serial", "start_time", result="verdict AS afm_verdict"),
+    _ev("facet_rows", "facet", "serial", _d.sheet_time("meas_time"),
+        result="result AS facet_result, verdict AS facet_verdict"),
+    _ev("scribe_rows", "scribe", "substr(lot, 5, 5)", _SCRIBE_TIME, "record_no", result="peeling"),
+    _ev("", "coating", f"regexp_replace({_d.trim('piece')}, '(?s){_d.WS}.*$', '')", "start_time", result="reflectivity",
+        src="(SELECT *, unnest(string_split(serials, '/')) AS piece FROM coating_rows)"),
+    _ev("", "epitaxy", "split_part(slot, '(', 1)", _d.sheet_time("run_time"), result="batch",
+        src="(SELECT *, unnest([serial_a, serial_b, serial_c]) AS slot FROM epitaxy_rows)"),
+])
+_CARD = ", ".join(f"max({column}) FILTER (WHERE operation = '{step}') AS {name}"
+                  for step, fields in CARD_COLUMNS.items()
+                  for name, field in fields.items() for column in ["time" if field == "time" else name])
+LOT_HISTORY_CARDS_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM ({_RESULTS}) WHERE serial <> '' AND time IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY serial, operation ORDER BY time DESC, src_path DESC, src_row DESC) AS rn FROM e)
+SELECT serial, part_number, lot9, count(*) AS steps_done, {_CARD}
+FROM r JOIN lot_master USING (serial) WHERE rn = 1 GROUP BY serial, part_number, lot9
+"""
+
 PART_OPERATION_COVERAGE_SQL = f"""
 WITH h AS ({SERIAL_HISTORY_SQL})
 SELECT l.part_number, h.operation, count(*) AS serials, sum(h.records) AS records

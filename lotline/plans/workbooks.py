@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lotline.functions import (
     ISO_SECONDS,
     cut_at,
+    excel_day,
     number_failed,
     parse_time,
     plain_number,
@@ -200,6 +201,16 @@ def iv_leakage(files: DataFrame, cells: DataFrame, lots: DataFrame, as_of=AS_OF,
     return docs, bad
 
 
+def sites_of_serials(docs: DataFrame) -> DataFrame:
+    """One record per workbook and serial of the leakage documents, its sites in order.
+
+    A probe sheet has 34 probes at most, so the list of sites stays short.
+    """
+    same = ["src_path", "serial", "part_number", "lot9", "tool", "test_time"]
+    return (docs.groupBy(*same).agg(F.array_sort(F.collect_list(F.struct("site", "loc", "volt", "current"))).alias("sites"))
+            .select(*same, excel_day("test_time").alias("excel_day"), "sites"))
+
+
 def unreadable(files: DataFrame, cells: DataFrame, prefix: str = "IV_", ext: str = ".xlsm",
                sheet: str = PROBE_SHEET) -> DataFrame:
     """Probe workbooks that decoded to nothing or lack the wanted sheet."""
@@ -272,6 +283,11 @@ def iv_leakage_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs
 
 
+def probe_serial_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leakage of each probed serial per workbook, all its sites together."""
+    return sites_of_serials(iv_leakage_documents(spark, base_dir))
+
+
 def probe_label_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probe labels of recent probe workbooks that the leakage job quarantines
     (one '_' but no '-' after it), by file and probe position."""
@@ -483,6 +499,12 @@ SELECT path AS src_path, CAST(col AS INTEGER) AS col, serial, test_time, {_STEP_
 FROM j WHERE {_STEP_BAD}
 """
 
+PROBE_SERIAL_DOCUMENTS_SQL = f"""
+SELECT src_path, serial, part_number, lot9, tool, test_time, {_d.excel_day('test_time')} AS excel_day,
+       list({{'site': site, 'loc': loc, 'volt': volt, 'current': current}} ORDER BY site) AS sites
+FROM ({IV_LEAKAGE_DOCUMENTS_SQL}) GROUP BY ALL
+"""
+
 PROBE_LABEL_REJECTS_SQL = _ctes_before(IV_LEAKAGE_DOCUMENTS_SQL, "lab AS (") + """
 SELECT path AS src_path, CAST(k AS INTEGER) AS probe, label FROM q
 WHERE len(parts) = 2 AND NOT contains(parts[2], '-')
