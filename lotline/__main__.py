@@ -6,17 +6,20 @@
 
 A query job writes its result as Parquet to ``--out`` (a new folder); a ``run_*`` job
 publishes its documents or CSV batches (with pointers, rejects and marks)
-below ``--out``.
+below ``--out``. Its look-back spans refer to ``--as-of``, by default now.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from lotline.plans import (
     coating, epitaxy, facet, files, jobs, monitoring, particle, publish, quality, scribe, serials, sputter, web, workbooks,
 )
+from lotline.sinks.state import MarkStore
+from lotline.sources.tables import Tables
 
 MODULES = (particle, sputter, serials, facet, scribe, coating, epitaxy, workbooks, files, web, quality, publish, monitoring)
 
@@ -44,6 +47,8 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--marks", help="folder of saved progress marks (run_* jobs)")
     parser.add_argument("--run-id", help="name of this run's batch (jobs that write one batch per run)")
+    parser.add_argument("--as-of", help="run time, such as '2026-12-16 00:00:00' (run_* jobs; default: now)")
+    parser.add_argument("--workbooks", help="folder of the log workbooks (run_log_workbooks)")
     args = parser.parse_args(argv)
     queries, runs = query_jobs(), run_jobs()
     if args.job == "list":
@@ -56,13 +61,12 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"lotline {args.job}").getOrCreate()
     if args.job in runs:
         fn = runs[args.job]
-        kwargs = {}
-        if "marks" in inspect.signature(fn).parameters and args.marks:
-            from lotline.sinks.state import MarkStore
-            kwargs["marks"] = MarkStore(args.marks)
-        if "run_id" in inspect.signature(fn).parameters and args.run_id:
-            kwargs["run_id"] = args.run_id
-        fn(spark, args.tables, args.out, **kwargs)
+        takes = inspect.signature(fn).parameters
+        if "workbook_dir" in takes and not args.workbooks:
+            parser.error("--workbooks is required")
+        given = {"marks": args.marks and MarkStore(args.marks), "run_id": args.run_id, "workbook_dir": args.workbooks}
+        as_of = args.as_of or dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+        fn(Tables(spark, args.tables), args.out, as_of, **{k: v for k, v in given.items() if k in takes and v})
     elif args.job in queries:
         queries[args.job](spark, args.tables).write.parquet(args.out)
     else:

@@ -27,7 +27,12 @@ def sheet_region(cells: DataFrame, sheet: str, first_col: int, last_col: int,
     One row per (path, row) holding at least one cell in the range; ``vals``
     holds the values of columns ``first_col..last_col``, NULL where absent.
     """
-    region = on_sheet(cells, sheet).filter(
+    return region_rows(on_sheet(cells, sheet), first_col, last_col, first_row)
+
+
+def region_rows(cells: DataFrame, first_col: int, last_col: int, first_row: int) -> DataFrame:
+    """As :func:`sheet_region`, for cells of a single sheet per file."""
+    region = cells.filter(
         (F.col("row") >= first_row) & F.col("col").between(first_col, last_col))
     vals = [F.max(F.when(F.col("col") == c, F.col("value"))) for c in range(first_col, last_col + 1)]
     return region.groupBy("path", "row").agg(F.array(*vals).alias("vals"))

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 class Tables:
     """Parquet tables under one folder, one ``<name>.parquet`` per table.
 
+    Tables that also lie below ``logs`` (named in ``log_tables``) are read from there.
     Reads are lazy; Catalyst prunes columns and pushes filters into each scan.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, logs: str | None = None, log_tables=()):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self.logs = logs
+        self.log_tables = log_tables
 
     def path(self, name: str) -> str:
-        return f"{self.base_dir}/{name}.parquet"
+        return f"{self.logs if name in self.log_tables else self.base_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
