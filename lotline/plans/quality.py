@@ -1,28 +1,30 @@
-"""Per-job run report: rows read, dropped at each rule, rejected, unmatched
-in the lot master, superseded and published.
+"""Run report of all ingestion jobs: rows read, dropped at each rule, passed and published.
 
-Each job's rules are applied in the job's own order to its input, and every
-row is labelled with the first rule it fails; one aggregate per job counts
-the labels. Rows that pass all rules but lose to a later record of the same
-document key are 'superseded'; the rest are 'published'.
+Each job's rules are applied in the job's own order to its input, and every row is
+labelled with the first rule it fails; one aggregate per job counts the labels.
+Rows that pass all rules are 'passed'. 'published' counts the rows that the job
+itself puts out, which differ where records replace each other or hold several serials.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import (
+    ISO_SECONDS,
     SHEET_TIME_FORMATS,
     SLASH_MARK_FORMATS,
     is_blank,
+    parse_time,
+    plain_number,
     short_serial,
     trim_ws,
     with_time,
 )
 from lotline.operators.aggregate import first_failing
 from lotline.operators.validate import failed_fields, recent_condition
-from lotline.plans import epitaxy, particle
+from lotline.plans import coating, epitaxy, facet, particle, scribe, sputter, workbooks
 from lotline.plans.serials import SCRIBE_NUMBERS, with_scribe_time
 from lotline.plans.sputter import AFM, THK, start_mark
 from lotline.sources.tables import Tables
@@ -36,24 +38,12 @@ def _lot_flags(df: DataFrame, lots: DataFrame, on: str = "serial") -> DataFrame:
     return df.join(dim, on, "left")
 
 
-def _count(job: str, run: str, labelled: DataFrame, doc_keys=None) -> DataFrame:
-    """Counts per stage plus 'read'. With document keys, kept rows split into
-    'published' (one per key) and 'superseded' (lost to a later record).
-
-    One grouped aggregate over the job's rows; the read total is a window sum
-    over the handful of stage rows it yields.
-    """
-    docs = F.count_distinct(F.struct(*doc_keys)) if doc_keys else F.count(F.lit(1))
-    g = labelled.groupBy("stage").agg(F.count(F.lit(1)).alias("rows"), docs.alias("docs"))
-    total = F.sum("rows").over(Window.partitionBy())
-    per_stage = F.when(F.col("stage") != "kept", F.array(F.struct(F.col("stage"), F.col("rows")))).otherwise(
-        F.array(F.struct(F.lit("published").alias("stage"), F.col("docs").alias("rows")),
-                F.struct(F.lit("superseded").alias("stage"), (F.col("rows") - F.col("docs")).alias("rows"))))
-    rows = g.select(F.array_union(F.array(F.struct(F.lit("read").alias("stage"), total.alias("rows"))),
-                                  per_stage).alias("a"))
-    return (rows.select(F.inline("a")).distinct()
-            .select(F.lit(job).alias("job"), F.lit(run).alias("run"), "stage",
-                    F.col("rows").cast("long").alias("rows")))
+def _counts(job: str, labelled: DataFrame, published: DataFrame) -> DataFrame:
+    """Rows per stage of one job, with 'read' and 'published'."""
+    stages = labelled.groupBy("stage").agg(F.count(F.lit(1)).alias("rows"))
+    total = stages.agg(F.lit("read").alias("stage"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+    out = published.agg(F.lit("published").alias("stage"), F.count(F.lit(1)).alias("rows"))
+    return total.union(stages).union(out).select(F.lit(job).alias("job"), "stage", "rows")
 
 
 def bar_thickness_stages(t: Tables, as_of=AS_OF) -> DataFrame:
@@ -63,7 +53,7 @@ def bar_thickness_stages(t: Tables, as_of=AS_OF) -> DataFrame:
              ("blank_serial", is_blank("serial")),
              ("unmatched_lot", F.col("_known").isNull() | F.col("part_number").isNull()),
              ("rejected", F.size(failed_fields(THK)) > 0)]
-    return rows.withColumn("stage", first_failing(rules))
+    return rows.select(first_failing(rules).alias("stage"))
 
 
 def afm_stages(t: Tables, as_of=AS_OF) -> DataFrame:
@@ -75,7 +65,7 @@ def afm_stages(t: Tables, as_of=AS_OF) -> DataFrame:
              ("unmatched_lot", F.col("_known").isNull() | F.col("part_number").isNull()
               | F.col("lot9").isNull()),
              ("rejected", F.size(failed_fields(AFM)) > 0)]
-    return rows.withColumn("stage", first_failing(rules))
+    return rows.select(first_failing(rules).alias("stage"))
 
 
 def scribe_stages(t: Tables, as_of=AS_OF) -> DataFrame:
@@ -89,7 +79,7 @@ def scribe_stages(t: Tables, as_of=AS_OF) -> DataFrame:
              ("unmatched_lot", F.col("_known").isNull() | F.col("part_number").isNull()
               | F.col("lot9").isNull()),
              ("rejected", F.size(failed_fields(SCRIBE_NUMBERS)) > 0)]
-    return rows.withColumn("stage", first_failing(rules))
+    return rows.select(first_failing(rules).alias("stage"))
 
 
 def facet_stages(t: Tables, as_of=AS_OF) -> DataFrame:
@@ -103,37 +93,89 @@ def facet_stages(t: Tables, as_of=AS_OF) -> DataFrame:
              ("missing_value", F.col("serial").isNull() | F.col("site").isNull() | F.col("result").isNull()),
              ("unmatched_lot", F.col("_known").isNull() | F.col("part_number").isNull()
               | (trim_ws("part_number") == "NA-PART"))]
-    return rows.withColumn("stage", first_failing(rules))
+    return rows.select(first_failing(rules).alias("stage"))
 
 
 def particle_stages(t: Tables) -> DataFrame:
-    """Readings of the particle monitor: old files, unusable readings, not the
-    bucket's peak, peak with an unread channel, published."""
-    readings = t.particle_readings
-    published = particle.monitor_batch(readings).select("src_path", "src_row", F.lit(True).alias("_pub"))
-    recent = particle.latest_files(readings, 2).withColumn("_recent", F.lit(True))
-    rows = (particle.typed_readings(readings).join(F.broadcast(recent), "src_path", "left")
-            .join(published.dropDuplicates(["src_path", "src_row"]), ["src_path", "src_row"], "left"))
-    rules = [("old_file", F.col("_recent").isNull()),
-             ("unusable", F.col("pt_name").isNull() | F.col("time").isNull() | F.col("ch1_data").isNull()),
-             ("incomplete_or_not_peak", F.col("_pub").isNull())]
-    return rows.withColumn("stage", first_failing(rules))
+    readings = t.particle_readings.select("src_path", "pt_name", "res_time", "ch1_data")
+    recent = particle.latest_files(readings, 2).distinct().withColumn("recent", F.lit(True))
+    rows = particle.typed_readings(readings.join(recent, "src_path", "left"))
+    rules = [("old_file", F.col("recent").isNull()),
+             ("unusable", F.col("pt_name").isNull() | F.col("time").isNull() | F.col("ch1_data").isNull())]
+    return rows.select(first_failing(rules).alias("stage"))
+
+
+def coating_stages(t: Tables, as_of=AS_OF) -> DataFrame:
+    rules = [("too_old", ~recent_condition("start_time", as_of, days=30)), ("no_serials", F.col("serials").isNull())]
+    return t.coating_rows.select(first_failing(rules).alias("stage"))
+
+
+def film_stages(t: Tables, as_of=AS_OF) -> DataFrame:
+    """Records of film workbooks, one per sheet column."""
+    records, _ = workbooks.film_records(t.sheet_cells)
+    rows = records.withColumn("test_time", parse_time("time", ISO_SECONDS, trim=False))
+    mesa = workbooks.file_name(F.col("path")).contains("MESA")
+    numeric = plain_number("thickness").isNotNull() & (~mesa | plain_number("refractive_index").isNotNull())
+    rules = [("bad_time", F.col("test_time").isNull()), ("too_old", ~recent_condition("test_time", as_of, days=30)),
+             ("not_numeric", ~numeric)]
+    return rows.select(first_failing(rules).alias("stage"))
+
+
+def step_stages(t: Tables, rejects: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Records of step-height workbooks, one per sheet column."""
+    rows = workbooks.step_records(t.sheet_cells).select(
+        "path", "col", parse_time(F.get("h", 0), ISO_SECONDS, trim=False).alias("test_time"),
+        trim_ws(F.get("h", 1)).alias("serial"))
+    rows = _lot_flags(rows, t.lot_master).join(rejects.select("path", "col", F.lit(True).alias("bad")), ["path", "col"], "left")
+    rules = [("bad_time", F.col("test_time").isNull()), ("too_old", ~recent_condition("test_time", as_of, days=31)),
+             ("unmatched_lot", F.col("part_number").isNull()), ("rejected", F.col("bad").isNotNull())]
+    return rows.select(first_failing(rules).alias("stage"))
+
+
+def probe_stages(t: Tables, as_of=AS_OF) -> DataFrame:
+    """Probes of recent probe workbooks."""
+    probes = workbooks.labelled_probes(workbooks.probe_files(t.source_files, as_of), t.sheet_cells)
+    rows = _lot_flags(probes.select("lbl.valid", "lbl.serial"), t.lot_master)
+    rules = [("rejected", ~F.coalesce("valid", F.lit(False))),
+             ("unmatched_lot", F.col("part_number").isNull() | F.col("lot9").isNull())]
+    return rows.select(first_failing(rules).alias("stage"))
+
+
+def job_outputs(t: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
+    """What each ingestion job puts out in the run of ``as_of``."""
+    scribe_mark = start_mark(t.job_marks, "scribe_records", as_of, 15, SLASH_MARK_FORMATS)
+    return {
+        "bar_thickness": sputter.bar_thickness(t.sputter_rows, t.lot_master, start_mark(t.job_marks, "bar_thickness", as_of, 30))[0],
+        "afm_profile": sputter.afm_profile(t.afm_rows, t.lot_master, start_mark(t.job_marks, "afm_profile", as_of, 10))[0],
+        "scribe_records": scribe.scribe_records(t.scribe_rows, t.lot_master, scribe_mark)[0],
+        "facet_thickness": facet.thickness_batch(t.facet_rows, t.source_files, t.lot_master, as_of),
+        "epitaxy_slots": epitaxy.slot_batch(t.epitaxy_rows, as_of),
+        "coating_runs": coating.run_batch(t.coating_rows, t.material_rules, as_of),
+        "particle_monitor": particle.monitor_batch(t.particle_readings),
+        "film_thickness": workbooks.film_batch(t.sheet_cells, as_of),
+        "step_height": workbooks.step_height(t.sheet_cells, t.lot_master, as_of)[0],
+        "iv_leakage": workbooks.iv_leakage(t.source_files, t.sheet_cells, t.lot_master, as_of)[0],
+    }
 
 
 def job_quality_report(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    """Rows read, dropped per rule, rejected, unmatched, superseded and
-    published, per ingestion job of one run (``as_of``)."""
+    """Rows read, dropped per rule, passed and published by each ingestion job in one run."""
     t = Tables(spark, base_dir)
-    run = str(as_of)
-    parts = [
-        _count("bar_thickness", run, bar_thickness_stages(t, as_of), ["serial", "start_time"]),
-        _count("afm_profile", run, afm_stages(t, as_of), ["serial", "start_time"]),
-        _count("scribe_records", run, scribe_stages(t, as_of), ["serial", "test_time"]),
-        _count("facet_thickness", run, facet_stages(t, as_of)),
-        _count("epitaxy_slots", run, epitaxy.annotate(t.epitaxy_rows, as_of)),
-        _count("particle_monitor", run, particle_stages(t)),
-    ]
+    stages = {
+        "bar_thickness": bar_thickness_stages(t, as_of),
+        "afm_profile": afm_stages(t, as_of),
+        "scribe_records": scribe_stages(t, as_of),
+        "facet_thickness": facet_stages(t, as_of),
+        "epitaxy_slots": epitaxy.annotate(t.epitaxy_rows, as_of),
+        "coating_runs": coating_stages(t, as_of),
+        "particle_monitor": particle_stages(t),
+        "film_thickness": film_stages(t, as_of),
+        "step_height": step_stages(t, workbooks.step_height(t.sheet_cells, t.lot_master, as_of)[1], as_of),
+        "iv_leakage": probe_stages(t, as_of),
+    }
+    parts = [_counts(job, stages[job], rows) for job, rows in job_outputs(t, as_of).items()]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for part in parts[1:]:
+        out = out.union(part)
+    return out.select("job", F.lit(str(as_of)).alias("run"), 
+                      F.when(F.col("stage") == "kept", "passed").otherwise(F.col("stage")).alias("stage"), "rows")

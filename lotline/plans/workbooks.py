@@ -176,13 +176,17 @@ def probe_tools(cells: DataFrame) -> DataFrame:
     return e4
 
 
+def labelled_probes(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """The probes of the given workbooks with their parsed label ``lbl``."""
+    probes = stride_records(cells.join(files.select("path"), "path", "left_semi"), PROBE_SHEET, PROBE_COLS, LABEL_ROW, DATA_ROW)
+    return probes.withColumn("lbl", probe_label("label"))
+
+
 def iv_leakage(files: DataFrame, cells: DataFrame, lots: DataFrame, as_of=AS_OF,
                max_age_days: int = 10) -> tuple[DataFrame, DataFrame]:
     """(documents, malformed labels): the worst leakage per (file, serial, site)."""
     keep = probe_files(files, as_of, max_age_days)
-    pc = cells.join(keep.select("path"), "path", "left_semi")
-    probes = stride_records(pc, PROBE_SHEET, PROBE_COLS, LABEL_ROW, DATA_ROW)
-    parsed = probes.withColumn("lbl", probe_label("label"))
+    parsed = labelled_probes(keep, cells)
     bad = parsed.filter(~F.coalesce(F.col("lbl.valid"), F.lit(False)))
     good = parsed.filter(F.col("lbl.valid")).select(
         "path", "k", F.col("lbl.serial").alias("serial"), F.col("lbl.site").alias("site"),
@@ -193,7 +197,7 @@ def iv_leakage(files: DataFrame, cells: DataFrame, lots: DataFrame, as_of=AS_OF,
                            F.struct(F.col("current").isNull(), -F.col("current"), F.col("k"))).alias("w"))
              .select("path", "serial", "site", "w.loc", "w.volt", "w.current"))
     docs = (enrich_lots(worst, lots, require_lot9=True)
-            .join(probe_tools(pc), "path", "left")
+            .join(probe_tools(cells), "path", "left")
             .join(keep, "path")
             .select(F.col("path").alias("src_path"), "serial", "site", "loc", "part_number", "lot9",
                     F.coalesce("tool", F.lit("No_Tool_data")).alias("tool"), "volt", "current",
