@@ -99,7 +99,8 @@ def facet_stages(t: Tables, as_of=AS_OF) -> DataFrame:
 def particle_stages(t: Tables) -> DataFrame:
     readings = t.particle_readings.select("src_path", "pt_name", "res_time", "ch1_data")
     recent = particle.latest_files(readings, 2).distinct().withColumn("recent", F.lit(True))
-    rows = particle.typed_readings(readings.join(recent, "src_path", "left"))
+    rows = readings.join(recent, "src_path", "left").withColumn("res_time", F.when(F.col("recent"), F.col("res_time")))
+    rows = particle.typed_readings(rows)  # only times that matter are parsed
     rules = [("old_file", F.col("recent").isNull()),
              ("unusable", F.col("pt_name").isNull() | F.col("time").isNull() | F.col("ch1_data").isNull())]
     return rows.select(first_failing(rules).alias("stage"))
