@@ -107,7 +107,8 @@ def find_benchmark_questions(
     Returns one row per document and question: the document's id, the question's id,
     ``share`` (of the question's windows that occur in order) and ``changed`` (whether
     values differ). NULL texts and texts below eight words hold no window, so such
-    questions are never found. Repeated questions or documents count once per id.
+    questions are never found. Repeated questions or documents count once per id;
+    documents without an id count as one, questions without one are not looked for.
     Other columns are not read. Either table may be empty; the result is then empty.
     """
     questions = saved(windows(benchmark.where(F.col(item_column).isNotNull()), item_column, "text").distinct(), "questions")

@@ -151,6 +151,20 @@ def exact_duplicates(docs: DataFrame, known: Column, id_column: str = "doc_id",
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, known: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows that stay, with all their columns: of each group of equal texts the one with the largest id.
+
+    Of rows that repeat an id, each different one stays once if any of their texts does.
+    Rows without an id stay. See :func:`exact_duplicates` for ``known``.
+    """
+    groups = exact_duplicates(docs, known, id_column, text_column).groupBy(id_column)
+    rows = groups.agg(F.bool_or("kept").alias("any_kept"), F.count("*").alias("rows"))
+    marked = saved(rows.where("not any_kept or rows > 1"), "dropped_or_repeated")
+    single = docs.join(marked.select(id_column), id_column, "left_anti")
+    repeated = docs.join(marked.where("any_kept").select(id_column), id_column, "left_semi").distinct()
+    return single.select(docs.columns).union(repeated.select(docs.columns))
+
+
 def earlier_half(docs: DataFrame, id_column: str = "doc_id") -> Column:
     """Marks the rows in the lower half of the range of ids: what came in first."""
     low, high = docs.agg(F.min(id_column), F.max(id_column)).first()

@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns one row per document: its id, ``group_id`` (the smallest id of its
     group) and ``kept`` (whether it is that document). NULL and empty texts hold no
     words and form one group, as do all texts with equal bags. Shorter texts than
-    five words match only as a whole. Rows that repeat an id are one document.
+    five words match only as a whole. Rows that repeat an id are one document; rows
+    without an id are compared as wholes only.
     Other columns are not read. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -190,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = components(links).toDF("first_id", "component")
     groups = first.join(groups, "first_id", "left").select(*bag, F.coalesce("component", "first_id").alias("group_id"))
     return signed.select("id", *bag).join(groups, bag).select(
-        F.col("id").alias(id_column), "group_id", (F.col("id") == F.col("group_id")).alias("kept")
+        F.col("id").alias(id_column), "group_id", F.col("id").eqNullSafe(F.col("group_id")).alias("kept")
     )
 
 

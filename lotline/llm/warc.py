@@ -35,9 +35,10 @@ def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Takes ``page_id``, ``payload_digest`` and ``payload_bytes``. Of records with equal
     payloads of at least ``least_bytes`` the one with the largest page id is the response.
+    A record without a page id is one only where no equal payload has an id.
     """
     originals = headers.groupBy("payload_digest").agg(F.max("page_id").alias("original"))
-    revisit = (F.col("page_id") != F.col("original")) & (F.col("payload_bytes") >= least_bytes)
+    revisit = ~F.col("page_id").eqNullSafe(F.col("original")) & (F.col("payload_bytes") >= least_bytes)
     joined = headers.join(originals, "payload_digest")
     return joined.select(*headers.columns, F.when(revisit, F.col("original")).alias("refers_to"))
 
@@ -53,7 +54,7 @@ def _record(date: str) -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit(f"<{_RECORD_ID}"), "page_id", F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit(f"<{_RECORD_ID}"), "page", F.lit(">"))),
         line("WARC-Date", date),
         line("WARC-Target-URI", uri),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
@@ -66,16 +67,19 @@ def _record(date: str) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> None:
-    """Writes one record per page (``page_id``, ``url``, ``html``) to compressed archives below ``path``.
+    """Writes one record per row (``page_id``, ``url``, ``html``) to compressed archives below ``path``.
 
-    Page ids are unique. A NULL page is an empty payload, a NULL address an empty
-    one, and white space in an address becomes ``%20``. Other columns are not read.
+    A NULL page is an empty payload, a NULL address an empty one, and white space in an
+    address becomes ``%20``. Rows that repeat a page id and its payload get a record each,
+    all of one type; a NULL page id leaves the end of the record's id empty. Other columns
+    are not read. An empty table gives archives without records.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
-    content = F.col("payload").cast("binary")
-    headers = pages.select("page_id", base32_sha1(content).alias("payload_digest"), F.octet_length("payload").cast("bigint").alias("payload_bytes"))
-    resolved = resolve_revisits(headers, least_bytes)
-    records = pages.join(resolved, "page_id").select(_record(date).alias("value"))
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")
+    pages = pages.select("page_id", page, "url", F.coalesce("html", F.lit("")).alias("payload"))
+    pages = pages.withColumn("payload_digest", base32_sha1(F.col("payload").cast("binary")))
+    headers = pages.select("page_id", "page", "payload_digest", F.octet_length("payload").cast("bigint").alias("payload_bytes"))
+    resolved = resolve_revisits(headers, least_bytes).groupBy("page", "payload_digest").agg(F.max("refers_to").alias("refers_to"))
+    records = pages.join(resolved, ["page", "payload_digest"]).select(_record(date).alias("value"))
     records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
@@ -122,15 +126,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archives all ``pages``, reads the archives back and lists the record of each page.
 
-    A revisit's length is that of the response it refers to.
+    A revisit's length is that of the response with its payload.
     """
     path = shared_path(spark, "archives")
     write_archives(spark.read.parquet(f"{base_dir}/pages.parquet"), path)
-    page = lambda name: F.regexp_replace(name, f"^{_RECORD_ID}", "").cast("bigint")
+    page = lambda name: F.regexp_replace(name, f"^{_RECORD_ID}", "").try_cast("bigint")
     records = read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
-    originals = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes"))
-    return records.join(originals, "refers_to", "left").select(
-        "page_id", F.coalesce("original_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    originals = records.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("original_bytes"))
+    return records.join(originals, "payload_digest").select(
+        "page_id", F.col("original_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )

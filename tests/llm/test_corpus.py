@@ -45,7 +45,7 @@ def texts() -> list:
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    """Documents with odd texts, a repeated row, NULL labels and columns that clash with inner names."""
+    """Documents with odd texts, NULL labels and columns that clash with inner names."""
     rows = [(i, t, None if i % 7 == 0 else "de" if i >= 52 else "en", f"s{i % 3}", None, i % 2, "x") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
@@ -55,6 +55,48 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def unclear(spark):
+    """Rows without an id, rows that occur several times, and a row of NULLs only."""
+    a, b, c = prose(201, 30), prose(202, 40), prose(203, 50)
+    rows = [(None, a), (None, b), (5, c), (5, c), (5, c), (6, a), (7, None), (7, None), (None, None), (8, prose(204, 30))]
+    return spark.createDataFrame([(i, t, "en" if i else None, None, None, None, None) for i, t in rows], SCHEMA).repartition(2)
+
+
+def test_rows_without_id_and_repeated_rows(spark, unclear):
+    rows = Counter((r.doc_id, r.text) for r in unclear.collect())
+    ids = Counter(i for i, _ in rows.elements())
+
+    def per_row(found) -> list:
+        found = found.collect()
+        assert Counter(r.doc_id for r in found) == ids
+        return found
+
+    exact = per_row(exact_dedup.exact_duplicates(unclear, F.col("doc_id") < 6))
+    assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact) == Counter(
+        {(None, 6, 2, False): 1, (6, 6, 2, True): 1, (None, None, 1, True): 1, (5, 5, 3, True): 3, (7, 7, 3, True): 2, (None, 7, 3, False): 1, (8, 8, 1, True): 1}
+    )
+    near = per_row(near_dedup.near_duplicates(unclear))
+    assert Counter((r.doc_id, r.group_id, r.kept) for r in near) == Counter(
+        {(None, 6, False): 1, (6, 6, True): 1, (None, None, True): 1, (5, 5, True): 3, (7, 7, True): 2, (None, 7, False): 1, (8, 8, True): 1}
+    )
+    scores = per_row(scoring.score_texts(unclear, F.lit(True)))
+    words = [[*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for _, t in rows.elements()]
+    counts = Counter(w for own in words for w in own)
+    base = [sum(math.log10((counts[w] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for w in own) for own in words]
+    assert sorted(r.base_score for r in scores) == pytest.approx(sorted(base), rel=1e-9)
+    assert all(r.n_known == r.n_tokens for r in scores)
+    per_row(language.identify_languages(unclear, F.lit(True)))
+    per_row(licenses.scan_licenses(unclear))
+    per_row(quality.text_quality(unclear, unclear.select("doc_id")))
+    assert secret_scan.find_secrets(unclear).count() == 0
+    question = spark.createDataFrame([(None, prose(202, 40)), (1, prose(203, 50)), (1, prose(203, 50))], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_questions(unclear, question).collect()] == [(5, 1)]
+    kept = exact_dedup.drop_exact_duplicates(unclear, F.col("doc_id") < 6)
+    assert kept.columns == unclear.columns
+    assert Counter(r.doc_id for r in kept.collect()) == {None: 3, 5: 1, 6: 1, 7: 1, 8: 1}
+
+
 def lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
@@ -200,6 +242,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert {i: r.refers_to for i, r in rows.items()} == {1: "urn:page:9", 2: "urn:page:9", 3: "urn:page:4", 4: None, 5: None, 9: None}
     assert bytes(rows[5].payload) == pages[4][2].encode() and bytes(rows[9].payload) == pages[5][2].encode()
     assert all(rows[i].payload_digest == base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for i, _, html in pages)
+    again = [(9, "u", "p"), (9, "u", "p"), (None, "u", "p"), (None, "v", "q"), (2, "u", "p"), (9, "u", "other")]
+    warc.write_archives(spark.createDataFrame(again, "page_id bigint, url string, html string"), str(tmp_path / "again"))
+    found = Counter((r.record_id, r.refers_to, bytes(r.payload)) for r in warc.read_archives(spark, str(tmp_path / "again")).collect())
+    assert found == {
+        ("urn:page:9", None, b"p"): 2, ("urn:page:", "urn:page:9", b""): 1, ("urn:page:", None, b"q"): 1,
+        ("urn:page:2", "urn:page:9", b""): 1, ("urn:page:9", None, b"other"): 1,
+    }
     warc.write_archives(table.limit(0), str(tmp_path / "none"))
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
