@@ -23,19 +23,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps the latest of equal texts."""
-    groups = exact_dedup.exact_duplicates(docs, exact_dedup.earlier_half(docs))
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the latest of equal texts, and one of rows that are equal in all columns.
+
+    Rows without an id cannot be told apart and stay.
+    """
+    return exact_dedup.drop_exact_duplicates(docs, exact_dedup.earlier_half(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates; rows without an id stay."""
     groups = near_dedup.near_duplicates(docs)
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents that hold a question of the ``benchmark`` table."""
+    """Drops documents that hold a question of the ``benchmark`` table; rows without an id stay."""
     found = decontaminate.find_benchmark_questions(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
