@@ -9,8 +9,9 @@ and appended to a keyed table exactly once:
   the rows already in the table, so a micro-batch replayed after a failure
   (written, but not yet committed in the checkpoint) adds nothing, and a
   reading delivered twice is published once;
-* the target is partitioned by a hash bucket of the source file, and each
-  micro-batch reads back only the buckets it touches.
+* the target is partitioned by the month in the source file's name and a hash
+  bucket of its path, and each micro-batch reads back only the months and buckets
+  it touches, so new files are not compared with all of history.
 
 Rows that cannot be typed go to a reject table with their reasons.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from lotline.functions import SHEET_TIME_FORMATS, plain_number, short_serial, trim_ws, with_time
 from lotline.operators.validate import failed_fields
 
-BUCKETS = 64
+BUCKETS = 16
 SCRIBE_NUMBERS = ["needle_no", "scribe_length", "scribe_force", "unseparate", "peeling"]
 
 
@@ -34,6 +35,12 @@ def bucket_of(col: str, buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def month_of(col: str) -> F.Column:
+    """Year and month (yyyyMM) of the first eight-digit date in a file's name, else 0."""
+    name = F.substring_index(col, "/", -1)
+    return F.coalesce(F.regexp_extract(name, "([0-9]{6})[0-9]{2}", 1).try_cast("int"), F.lit(0))
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -42,16 +49,22 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_new(batch: DataFrame, table: str, keys, bucket_col: str = "src_path",
+def stored_keys(table: DataFrame, rows: DataFrame, keys) -> DataFrame:
+    """The keys that ``table`` holds in the months and buckets of ``rows``."""
+    touched = rows.select("month", "bucket").distinct().collect()
+    parts = [F.col(c).isin(sorted({r[c] for r in touched})) for c in ("month", "bucket")]
+    return table.filter(parts[0] & parts[1]).select(*keys)
+
+
+def append_new(batch: DataFrame, table: str, keys, file_col: str = "src_path",
                buckets: int = BUCKETS) -> None:
-    """Append the rows of ``batch`` whose key the table does not hold yet."""
+    """Append the rows of ``batch`` whose key, which holds the file, the table does not have yet."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(list(keys)).withColumn("bucket", bucket_of(bucket_col, buckets))
+    rows = batch.dropDuplicates(list(keys)).withColumns(
+        {"month": month_of(file_col), "bucket": bucket_of(file_col, buckets)})
     if _table_exists(spark, table):
-        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-        existing = spark.read.parquet(table).filter(F.col("bucket").isin(touched)).select("bucket", *keys)
-        rows = rows.join(existing, ["bucket", *keys], "left_anti")
-    rows.write.mode("append").partitionBy("bucket").parquet(table)
+        rows = rows.join(stored_keys(spark.read.parquet(table), rows, keys), list(keys), "left_anti")
+    rows.write.mode("append").partitionBy("month", "bucket").parquet(table)
 
 
 def typed_particles(df: DataFrame) -> DataFrame:
@@ -138,5 +151,5 @@ def ingest_scribe(spark: SparkSession, source_dir: str, schema, table: str, reje
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested table without its bucket column."""
-    return spark.read.parquet(table).drop("bucket")
+    """The ingested table without its partition columns."""
+    return spark.read.parquet(table).drop("month", "bucket")

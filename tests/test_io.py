@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import re
 import tempfile
 import zipfile
 
@@ -144,6 +145,21 @@ def test_stream_ingest_publishes_each_reading_once(spark):
     assert [r["src_row"] for r in ingest.read_table(spark, rej).collect()] == [3]
 
 
+def test_new_files_are_compared_with_their_months_only(spark):
+    table = os.path.join(scratch(), "t")
+    keys = ["src_path", "src_row"]
+    old = [(f"/p/2026{m:02}05.xls", i) for m in range(1, 7) for i in range(3)] + [("/p/undated.xls", 1), (None, 1)]
+    ingest.append_new(spark.createDataFrame(old, "src_path string, src_row long"), table, keys)
+    batch = spark.createDataFrame([*old[-5:-2], ("/p/20260607_b.xls", 1)], "src_path string, src_row long")
+    rows = batch.withColumns({"month": ingest.month_of("src_path"), "bucket": ingest.bucket_of("src_path")})
+    compared = ingest.stored_keys(spark.read.parquet(table), rows, keys)
+    assert {r["src_path"] for r in compared.collect()} == {"/p/20260605.xls"}
+    scan = compared._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*month[^\]]*202606", scan)
+    ingest.append_new(batch, table, keys)
+    assert ingest.read_table(spark, table).count() == len(old) + 1
+
+
 def test_peak_stream_emits_closed_buckets_once(spark):
     root = scratch()
     src, out, ck = (os.path.join(root, d) for d in ("in", "out", "ck"))
