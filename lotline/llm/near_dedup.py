@@ -8,12 +8,15 @@ documents connected by links form a group.
    documents with a chance equal to that similarity.
 2. Bands of registers put likely pairs into buckets. In each bucket all documents are
    compared with its most central one, the one that shares the most buckets with
-   others; of many variants of a text that is the least changed one. So a bucket costs
-   one comparison for each document, however large it is.
+   others; of many variants of a text that is the least changed one. This connects most
+   of a large group at the cost of one comparison for each document.
 3. Where documents stay apart from the centre, all that were compared with it meet
    again on register values that the centre does not have. Two documents that are
    closer to each other than to the centre share such values.
-4. A pair is linked only after its two bags are compared in full.
+4. Pairs that share a bucket and are still unconnected are then all compared, so no
+   link between them is lost. This costs a comparison for each document outside a large
+   group with each of its members in the same bucket.
+5. A pair is linked only after its two bags are compared in full.
 """
 
 from __future__ import annotations
@@ -187,6 +190,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = saved(_verified(pairs, bags), "links")
     again = _second_look(pairs, components(links), signed.join(weights, "id").select("id", "weight", "registers"))
     links = links.union(saved(_verified(again, bags), "links"))
+    rest = saved(_unconnected(shared.select("bucket", "id"), components(links), bags), "pairs")
+    links = links.union(saved(_verified(rest, bags), "links"))
 
     groups = components(links).toDF("first_id", "component")
     groups = first.join(groups, "first_id", "left").select(*bag, F.coalesce("component", "first_id").alias("group_id"))
@@ -218,6 +223,19 @@ def _second_look(pairs: DataFrame, groups: DataFrame, signed: DataFrame) -> Data
     return _apart(_with_centres(places), groups)
 
 
+def _unconnected(buckets: DataFrame, groups: DataFrame, bags: DataFrame) -> DataFrame:
+    """All pairs that share a bucket, that no chain of links connects, and whose sizes allow a link."""
+    sizes = bags.select("id", F.length("bag").alias("size"))
+    component = F.coalesce("component", "id").alias("component")
+    members = buckets.join(groups.toDF("id", "component"), "id", "left").select("bucket", "id", component).join(sizes, "id")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = saved(members.join(mixed.select("bucket"), "bucket"), "mixed_buckets")
+    others = members.toDF("bucket", "b", "component_b", "size_b")
+    close = F.least("size", "size_b") / F.greatest("size", "size_b") >= THRESHOLD
+    pairs = members.join(others, "bucket").where(F.col("component") < F.col("component_b")).where(close)
+    return pairs.select(F.col("id").alias("a"), "b").distinct()
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every row of ``documents``."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"))

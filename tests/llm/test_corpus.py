@@ -150,6 +150,28 @@ def test_near_groups_match_all_pairs(spark, docs, none, texts):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_groups_of_many_variants(spark):
+    """Variants of variants, of which some are close only to others far from the centre."""
+    pick, rows, expected = random.Random(5), [], {}
+    for start in range(0, 1200, 60):
+        family = [[f"w{start}x{i}" for i in range(70)]]
+        while len(family) < 60:
+            changed = list(pick.choice(family))
+            for _ in range(pick.randrange(1, 4)):
+                changed[pick.randrange(70)] = f"e{pick.randrange(10**9)}"
+            family.append(changed)
+        own = bags([" ".join(words) for words in family])
+        group = list(range(60))
+        for a, b in combinations(range(60), 2):
+            if group[a] != group[b] and similarity(own[a], own[b]) >= near_dedup.THRESHOLD:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+        rows += [(start + i, " ".join(words)) for i, words in enumerate(family)]
+        expected |= {start + i: start + g for i, g in enumerate(group)}
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(3)
     common = pick.integers(0, 2**63, 60).astype(np.uint64)
