@@ -230,6 +230,14 @@ def test_scores_match_counts(docs, none, texts):
     assert scoring.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_classes_learn_from_all_training_texts(docs, monkeypatch):
+    learned, fit = [], scoring.fit_classes
+    monkeypatch.setattr(scoring, "SAMPLE", 10)
+    monkeypatch.setattr(scoring, "fit_classes", lambda texts, vocabulary: learned.append(texts.count()) or fit(texts, vocabulary))
+    assert scoring.score_texts(docs, F.col("doc_id") > 9).where("score < 0").count() == docs.count()
+    assert learned == [docs.where("doc_id > 9").count()]
+
+
 def test_quality_keeps_prose(spark, docs, none):
     junk = spark.createDataFrame([(500 + i, "$$% ##9 " * (5 + i), "en") for i in range(5)], "doc_id bigint, text string, lang string")
     rows = docs.where("doc_id >= 14").select("doc_id", "text", "lang").union(junk)
