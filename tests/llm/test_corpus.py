@@ -238,6 +238,15 @@ def test_classes_learn_from_all_training_texts(docs, monkeypatch):
     assert learned == [docs.where("doc_id > 9").count()]
 
 
+def test_thresholds_cover_all_trusted_texts(docs, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE", 12)
+    trusted = docs.where("doc_id >= 14").select("doc_id")
+    found = [r for r in quality.text_quality(docs, trusted).collect() if r.doc_id >= 14]
+    for lang in ("en", "de"):
+        own = [r for r in found if r.lang == lang]
+        assert {r.threshold for r in own} == {max(r.perplexity for r in own)}
+
+
 def test_quality_keeps_prose(spark, docs, none):
     junk = spark.createDataFrame([(500 + i, "$$% ##9 " * (5 + i), "en") for i in range(5)], "doc_id bigint, text string, lang string")
     rows = docs.where("doc_id >= 14").select("doc_id", "text", "lang").union(junk)
