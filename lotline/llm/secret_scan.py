@@ -1,6 +1,7 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-A candidate is a long run of key characters with a digit in it. The forest judges it by
+A candidate is a long run of key characters with a digit in it, a value of any length that
+is assigned to a word like "password", or the user part of an address. The forest judges it by
 its length, how often its characters change their kind, how much of it is dictionary
 words, whether it stands in a path, and the words before it. It is trained from
 labelled findings. Everything runs as DataFrame expressions.
@@ -31,21 +32,44 @@ DICTIONARY = (
 ).split()
 #: Words before a secret.
 KEYWORDS = r"(?i)(pass(word|wd|phrase)?|secret|token|api.?key|credential|bearer|private.?key|auth)"
+#: A name with such a word in it, then what assigns; the value comes next.
+_NAME = KEYWORDS + r"[\w\-]*[\"'\]]*"
+ASSIGNED = _NAME + r"\s*[=:]>?\s*(\"[^\"]+|'[^']+|[^\s\"'=:>,;&][^\s\"',;&]*)"
+USER = r"://([^\s/@]+)@"
+#: Words that a quoted value can have.
+QUOTED = 64
 FEATURES = ["size", "digits", "upper", "changes", "different", "dictionary", "path", "keyword", "hexadecimal"]
 
 
 def candidates(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """All candidates: ``id``, ``word_at`` (the word of the text it stands in), ``finding``, ``word`` and ``before``."""
-    words = F.split(F.col(text_column), r"\s+")
-    long = F.filter(
-        F.transform("words", lambda w, i: F.struct(i.alias("word_at"), w.alias("word"))),
-        lambda x: (F.length(x["word"]) >= 16) & x["word"].rlike("[0-9]"),
-    )
-    hits = docs.select(F.col(id_column).alias("id"), words.alias("words")).select("id", "words", F.explode(long).alias("hit"))
-    before = F.array_join(F.slice("words", F.greatest(F.col("hit.word_at") - 2, F.lit(1)), F.least(F.col("hit.word_at"), F.lit(3))), " ")
-    near = hits.select("id", "hit.word_at", "hit.word", F.when(F.col("hit.word_at") > 0, before).otherwise("").alias("before"))
-    found = near.select("*", F.explode(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"), F.lit(1))).alias("finding"))
-    return found.where(F.col("finding").rlike("[0-9]"))
+    rows = docs.select(F.col(id_column).alias("id"), F.split(F.col(text_column), r"\s+").alias("words"))
+
+    def likely(x: Column) -> Column:
+        word, last = x["word"], F.coalesce(F.get("words", x["word_at"] - 1), F.lit(""))
+        assigned = word.contains("=") | word.contains(":") | last.endswith("=") | last.endswith(":") | last.endswith(">")
+        return assigned | (F.length(word) >= 16) & word.rlike("[0-9]")
+
+    def with_context(x: Column) -> Column:
+        at = x["word_at"]
+        before = F.array_join(F.slice("words", F.greatest(at - 2, F.lit(1)), F.least(at, F.lit(3))), " ")
+        after = F.array_join(F.slice("words", at + 2, QUOTED - 1), " ")
+        open_quote = x["word"].rlike(r"""(^|[=:>])("[^"]*|'[^']*)$""")
+        return F.struct(
+            at.alias("word_at"), x["word"].alias("word"), F.when(at > 0, before).otherwise("").alias("before"),
+            F.when(open_quote, after).otherwise("").alias("after"),
+        )
+
+    numbered = F.transform("words", lambda w, i: F.struct(i.alias("word_at"), w.alias("word")))
+    near = rows.select("id", F.explode(F.transform(F.filter(numbered, likely), with_context)).alias("hit")).select("id", "hit.*")
+    name = F.regexp_extract("before", _NAME + r"\s*([=:]>?)?$", 0)
+    closed = F.regexp_extract("after", r"""^[^"']*["']""", 0)
+    text = F.concat(name, F.lit(" "), "word", F.when(closed != "", F.concat(F.lit(" "), closed)).otherwise(""))
+    values = F.transform(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(3)), lambda x: F.regexp_replace(x, "^[\"']", ""))
+    runs = F.filter(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"), F.lit(1)), lambda x: x.rlike("[0-9]"))
+    others = F.array_distinct(F.concat(values, F.regexp_extract_all("word", F.lit(USER), F.lit(1))))
+    findings = F.concat(runs, F.filter(others, lambda x: ~F.array_contains(runs, x)))
+    return near.select("id", "word_at", "word", "before", F.explode(findings).alias("finding"))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -74,7 +98,7 @@ def format_label(finding: str = "finding") -> Column:
     """1 for what has the form of an issued or assigned secret, 0 for what cannot be one, else NULL."""
     issued = F.col(finding).rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abp]-")
     assigned = F.concat("before", F.lit(" "), "word").rlike(KEYWORDS + r"\"?\s*[=:]\s*\"?[A-Za-z0-9+/_\-]{16,}")
-    no_secret = F.col(finding).rlike(r"^[0-9]+$|^[0-9\-]+$") | F.col("word").rlike(r"://|^/")
+    no_secret = F.col(finding).rlike(r"^[0-9]+$|^[0-9\-]+$") | F.col("word").rlike("^/")
     return F.when(issued | assigned, 1.0).when(no_secret, 0.0)
 
 

@@ -273,6 +273,23 @@ def test_secrets(spark, none):
     assert secret_scan.find_secrets(none).count() == 0
 
 
+def test_short_and_embedded_secrets_are_candidates(spark):
+    # all credentials here are made up for the test
+    texts = {
+        'set password = "Tr0ub4dor&3" now': {"Tr0ub4dor&3"},
+        "password=hunter and more": {"hunter"},
+        'db_password: "correct horse staple" end': {"correct horse staple"},
+        '{"user":"me","api_key":"abcdefgh"}': {"abcdefgh"},
+        "see postgres://admin:pw@db.local/x today": {"admin:pw"},
+        "Note: the password is long = no value": set(),
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = secret_scan.candidates(rows, "doc_id", "text").collect()
+    assert {i: {r.finding for r in found if r.id == i} for i in range(len(texts))} == dict(enumerate(texts.values()))
+    address = spark.createDataFrame([("see", "postgres://admin:pw@db.local/x", "admin:pw")], "before string, word string, finding string")
+    assert address.select(secret_scan.format_label()).first()[0] is None
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/ b\r\nX: y", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n\r\n"), (9, "u", "<p>é</p>")]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string").withColumn("payload", F.lit("clash"))
