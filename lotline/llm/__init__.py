@@ -14,6 +14,9 @@ below a folder:
   scoring        log probabilities of a hashed maximum-entropy model
   warc           web archives with revisit records for repeated payloads
   licenses       licence notices matched by a suffix automaton
+  spelling       spelling variants of words, found in a trie of letter counts
+  main_text      the article of each web page, by what the pages of a host share
+  conversations  repair of damaged conversations at the lowest cost
 
 Shared helpers: ``words`` (words of Arrow text columns as numpy arrays),
 ``shared`` (tables written to the cluster's checkpoint folder) and ``graph``

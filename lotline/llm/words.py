@@ -93,6 +93,15 @@ def split_words(texts: pa.Array, inside: np.ndarray = WORD) -> Words:
     return Words(np.searchsorted(start, rows), start, size, fingerprint, data)
 
 
+def blocks(data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The bounds of blocks of about 1 MB that cut no word of letters and digits."""
+    at = 0
+    while at < data.size:
+        to = _cut(data, rows, at + _BLOCK, WORD)
+        yield at, to
+        at = to
+
+
 def _cut(data: np.ndarray, rows: np.ndarray, near: int, inside: np.ndarray) -> int:
     """The first place from ``near`` on where no word continues."""
     step = 1 << 10
