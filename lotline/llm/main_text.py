@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 SHARE = 0.8
 #: Running text (code points) at which a page's vote weighs half.
 HALF = 500
+#: Parts that the pages of one host are dealt to, as a host may hold a large share of all pages.
+PARTS = 64
 #: Deeper containers count as part of the one at this depth.
 DEEPEST = 60
 
@@ -268,7 +270,9 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
         F.col(id_column).alias("id"), F.col(url_column).alias("url"),
         host_of(F.col(url_column)).alias("host"), F.coalesce(html_column, F.lit("")).alias("html"),
     )
-    joined = rows.join(host_paths(pages, url_column, html_column).select("host", "path"), "host", "left")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "url"), F.lit(PARTS)).cast("int"))
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    joined = rows.join(host_paths(pages, url_column, html_column).select("host", "path", part), ["host", "part"], "left")
     kind = rows.schema["id"].dataType.simpleString()
     return joined.select("id", "url", "html", "path").mapInArrow(_texts, f"id {kind}, url string, path string, text string").select(
         F.col("id").alias(id_column), F.col("url").alias(url_column), "path", "text"
