@@ -1,182 +1,63 @@
-"""Run report of all ingestion jobs: rows read, dropped at each rule, passed and published.
+"""Run report of all ingestion jobs: rows before and after every step that drops, splits or replaces rows.
 
-Each job's rules are applied in the job's own order to its input, and every row is
-labelled with the first rule it fails; one aggregate per job counts the labels.
-Rows that pass all rules are 'passed'. 'published' counts the rows that the job
-itself puts out, which differ where records replace each other or hold several serials.
+The jobs themselves count their rows while they run (:mod:`lotline.operators.counting`),
+so the report says what each job really did and no table is read a second time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotline.functions import (
-    ISO_SECONDS,
-    SHEET_TIME_FORMATS,
-    SLASH_MARK_FORMATS,
-    is_blank,
-    parse_time,
-    plain_number,
-    short_serial,
-    trim_ws,
-    with_time,
-)
-from lotline.operators.aggregate import first_failing
-from lotline.operators.validate import failed_fields, recent_condition
+from lotline.functions import SLASH_MARK_FORMATS
+from lotline.operators.counting import COUNT_SCHEMA, UNCOUNTED, StageCounts, Uncounted
 from lotline.plans import coating, epitaxy, facet, particle, scribe, sputter, workbooks
-from lotline.plans.serials import SCRIBE_NUMBERS, with_scribe_time
-from lotline.plans.sputter import AFM, THK, start_mark
+from lotline.plans.sputter import start_mark
 from lotline.sources.tables import Tables
-from lotline.sources.catalog import newest_file
 
 AS_OF = "2027-01-01 00:00:00"
+#: Jobs that run side by side; small ones leave most of a cluster idle.
+TOGETHER = 5
 
 
-def _lot_flags(df: DataFrame, lots: DataFrame, on: str = "serial") -> DataFrame:
-    dim = lots.select(F.col("serial").alias(on), "part_number", "lot9", F.lit(True).alias("_known"))
-    return df.join(dim, on, "left")
-
-
-def _counts(job: str, labelled: DataFrame, published: DataFrame) -> DataFrame:
-    """Rows per stage of one job, with 'read' and 'published'."""
-    stages = labelled.groupBy("stage").agg(F.count(F.lit(1)).alias("rows"))
-    total = stages.agg(F.lit("read").alias("stage"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
-    out = published.agg(F.lit("published").alias("stage"), F.count(F.lit(1)).alias("rows"))
-    return total.union(stages).union(out).select(F.lit(job).alias("job"), "stage", "rows")
-
-
-def bar_thickness_stages(t: Tables, as_of=AS_OF) -> DataFrame:
-    mark = start_mark(t.job_marks, "bar_thickness", as_of, 30)
-    rows = _lot_flags(t.sputter_rows.withColumn("serial", trim_ws("serial")), t.lot_master)
-    rules = [("before_mark", ~(F.col("start_time") >= F.lit(mark).cast("timestamp_ntz"))),
-             ("blank_serial", is_blank("serial")),
-             ("unmatched_lot", F.col("_known").isNull() | F.col("part_number").isNull()),
-             ("rejected", F.size(failed_fields(THK)) > 0)]
-    return rows.select(first_failing(rules).alias("stage"))
-
-
-def afm_stages(t: Tables, as_of=AS_OF) -> DataFrame:
-    cutoff = start_mark(t.job_marks, "afm_profile", as_of, 10)
-    c = F.lit(cutoff).cast("timestamp_ntz")
-    rows = _lot_flags(t.afm_rows.withColumn("serial", trim_ws("serial")), t.lot_master)
-    rules = [("before_mark", ~((F.col("start_time") >= c) & (F.col("measured_time") >= c))),
-             ("blank_serial", is_blank("serial")),
-             ("unmatched_lot", F.col("_known").isNull() | F.col("part_number").isNull()
-              | F.col("lot9").isNull()),
-             ("rejected", F.size(failed_fields(AFM)) > 0)]
-    return rows.select(first_failing(rules).alias("stage"))
-
-
-def scribe_stages(t: Tables, as_of=AS_OF) -> DataFrame:
-    cutoff = start_mark(t.job_marks, "scribe_records", as_of, 15, SLASH_MARK_FORMATS)
-    rows = (with_scribe_time(t.scribe_rows, "test_time", ("yyyy/M/d H:m:s",), trim=False)
-            .withColumn("lot", trim_ws("lot")).withColumn("serial", short_serial("lot")))
-    rows = _lot_flags(rows, t.lot_master)
-    rules = [("bad_time", F.col("test_time").isNull()),
-             ("before_mark", ~(F.col("test_time") >= F.lit(cutoff).cast("timestamp_ntz"))),
-             ("no_lot", F.col("lot").isNull()),
-             ("unmatched_lot", F.col("_known").isNull() | F.col("part_number").isNull()
-              | F.col("lot9").isNull()),
-             ("rejected", F.size(failed_fields(SCRIBE_NUMBERS)) > 0)]
-    return rows.select(first_failing(rules).alias("stage"))
-
-
-def facet_stages(t: Tables, as_of=AS_OF) -> DataFrame:
-    newest = newest_file(t.source_files.filter(F.col("length") > 0), ["facet_log_*.xlsx"]).select(
-        F.col("path").alias("src_path"), F.lit(True).alias("_newest"))
-    rows = with_time(t.facet_rows.join(newest, "src_path", "left"), "time", "meas_time",
-                     SHEET_TIME_FORMATS).withColumn("serial", trim_ws("serial"))
-    rows = _lot_flags(rows, t.lot_master)
-    rules = [("not_newest_file", F.col("_newest").isNull()),
-             ("too_old", ~recent_condition("time", as_of, days=30)),
-             ("missing_value", F.col("serial").isNull() | F.col("site").isNull() | F.col("result").isNull()),
-             ("unmatched_lot", F.col("_known").isNull() | F.col("part_number").isNull()
-              | (trim_ws("part_number") == "NA-PART"))]
-    return rows.select(first_failing(rules).alias("stage"))
-
-
-def particle_stages(t: Tables) -> DataFrame:
-    readings = t.particle_readings.select("src_path", "pt_name", "res_time", "ch1_data")
-    recent = particle.latest_files(readings, 2).distinct().withColumn("recent", F.lit(True))
-    rows = readings.join(recent, "src_path", "left").withColumn("res_time", F.when(F.col("recent"), F.col("res_time")))
-    rows = particle.typed_readings(rows)  # only times that matter are parsed
-    rules = [("old_file", F.col("recent").isNull()),
-             ("unusable", F.col("pt_name").isNull() | F.col("time").isNull() | F.col("ch1_data").isNull())]
-    return rows.select(first_failing(rules).alias("stage"))
-
-
-def coating_stages(t: Tables, as_of=AS_OF) -> DataFrame:
-    rules = [("too_old", ~recent_condition("start_time", as_of, days=30)), ("no_serials", F.col("serials").isNull())]
-    return t.coating_rows.select(first_failing(rules).alias("stage"))
-
-
-def film_stages(t: Tables, as_of=AS_OF) -> DataFrame:
-    """Records of film workbooks, one per sheet column."""
-    records, _ = workbooks.film_records(t.sheet_cells)
-    rows = records.withColumn("test_time", parse_time("time", ISO_SECONDS, trim=False))
-    mesa = workbooks.file_name(F.col("path")).contains("MESA")
-    numeric = plain_number("thickness").isNotNull() & (~mesa | plain_number("refractive_index").isNotNull())
-    rules = [("bad_time", F.col("test_time").isNull()), ("too_old", ~recent_condition("test_time", as_of, days=30)),
-             ("not_numeric", ~numeric)]
-    return rows.select(first_failing(rules).alias("stage"))
-
-
-def step_stages(t: Tables, rejects: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Records of step-height workbooks, one per sheet column."""
-    rows = workbooks.step_records(t.sheet_cells).select(
-        "path", "col", parse_time(F.get("h", 0), ISO_SECONDS, trim=False).alias("test_time"),
-        trim_ws(F.get("h", 1)).alias("serial"))
-    rows = _lot_flags(rows, t.lot_master).join(rejects.select("path", "col", F.lit(True).alias("bad")), ["path", "col"], "left")
-    rules = [("bad_time", F.col("test_time").isNull()), ("too_old", ~recent_condition("test_time", as_of, days=31)),
-             ("unmatched_lot", F.col("part_number").isNull()), ("rejected", F.col("bad").isNotNull())]
-    return rows.select(first_failing(rules).alias("stage"))
+def job_outputs(t: Tables, as_of=AS_OF, watch: Callable[[str], Uncounted] = lambda job: UNCOUNTED) -> dict[str, DataFrame]:
+    """What each ingestion job puts out in the run of ``as_of``; ``watch`` gives what counts a job's rows."""
+    mark = lambda job, days, *formats: start_mark(t.job_marks, job, as_of, days, *formats)
+    return {
+        "bar_thickness": sputter.bar_thickness(t.sputter_rows, t.lot_master, mark("bar_thickness", 30), watch("bar_thickness"))[0],
+        "afm_profile": sputter.afm_profile(t.afm_rows, t.lot_master, mark("afm_profile", 10), watch("afm_profile"))[0],
+        "scribe_records": scribe.scribe_records(t.scribe_rows, t.lot_master, mark("scribe_records", 15, SLASH_MARK_FORMATS), watch("scribe_records"))[0],
+        "facet_thickness": facet.thickness_batch(t.facet_rows, t.source_files, t.lot_master, as_of, watch=watch("facet_thickness")),
+        "epitaxy_slots": epitaxy.slot_batch(t.epitaxy_rows, as_of, watch=watch("epitaxy_slots")),
+        "coating_runs": coating.run_batch(t.coating_rows, t.material_rules, as_of, watch=watch("coating_runs")),
+        "particle_monitor": particle.monitor_batch(t.particle_readings, watch=watch("particle_monitor")),
+        "film_thickness": workbooks.film_batch(t.sheet_cells, as_of, watch=watch("film_thickness")),
+        "step_height": workbooks.step_height(t.sheet_cells, t.lot_master, as_of, watch=watch("step_height"))[0],
+        "iv_leakage": workbooks.iv_leakage(t.source_files, t.sheet_cells, t.lot_master, as_of, watch=watch("iv_leakage"))[0],
+    }
 
 
-def probe_stages(t: Tables, as_of=AS_OF) -> DataFrame:
-    """Probes of recent probe workbooks."""
-    probes = workbooks.labelled_probes(workbooks.probe_files(t.source_files, as_of), t.sheet_cells)
-    rows = _lot_flags(probes.select("lbl.valid", "lbl.serial"), t.lot_master)
-    rules = [("rejected", ~F.coalesce("valid", F.lit(False))),
-             ("unmatched_lot", F.col("part_number").isNull() | F.col("lot9").isNull())]
-    return rows.select(first_failing(rules).alias("stage"))
+def run_counts(t: Tables, as_of=AS_OF) -> list[StageCounts]:
+    """Runs every job once without publishing anything, and returns what each has counted."""
+    counts: dict[str, StageCounts] = {}
 
+    def finish(output: DataFrame) -> None:
+        output.write.format("noop").mode("overwrite").save()
 
-def job_outputs(t: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
-    """What each ingestion job puts out in the run of ``as_of``."""
-    scribe_mark = start_mark(t.job_marks, "scribe_records", as_of, 15, SLASH_MARK_FORMATS)
-    return {
-        "bar_thickness": sputter.bar_thickness(t.sputter_rows, t.lot_master, start_mark(t.job_marks, "bar_thickness", as_of, 30))[0],
-        "afm_profile": sputter.afm_profile(t.afm_rows, t.lot_master, start_mark(t.job_marks, "afm_profile", as_of, 10))[0],
-        "scribe_records": scribe.scribe_records(t.scribe_rows, t.lot_master, scribe_mark)[0],
-        "facet_thickness": facet.thickness_batch(t.facet_rows, t.source_files, t.lot_master, as_of),
-        "epitaxy_slots": epitaxy.slot_batch(t.epitaxy_rows, as_of),
-        "coating_runs": coating.run_batch(t.coating_rows, t.material_rules, as_of),
-        "particle_monitor": particle.monitor_batch(t.particle_readings),
-        "film_thickness": workbooks.film_batch(t.sheet_cells, as_of),
-        "step_height": workbooks.step_height(t.sheet_cells, t.lot_master, as_of)[0],
-        "iv_leakage": workbooks.iv_leakage(t.source_files, t.sheet_cells, t.lot_master, as_of)[0],
-    }
+    with ThreadPoolExecutor(TOGETHER) as pool:
+        outputs = job_outputs(t, as_of, lambda job: counts.setdefault(job, StageCounts(job)))
+        for done in [pool.submit(inheritable_thread_target(t.spark)(finish), x) for x in outputs.values()]:
+            done.result()
+    return list(counts.values())
 
 
 def job_quality_report(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
-    """Rows read, dropped per rule, passed and published by each ingestion job in one run."""
-    t = Tables(spark, base_dir)
-    stages = {
-        "bar_thickness": bar_thickness_stages(t, as_of),
-        "afm_profile": afm_stages(t, as_of),
-        "scribe_records": scribe_stages(t, as_of),
-        "facet_thickness": facet_stages(t, as_of),
-        "epitaxy_slots": epitaxy.annotate(t.epitaxy_rows, as_of),
-        "coating_runs": coating_stages(t, as_of),
-        "particle_monitor": particle_stages(t),
-        "film_thickness": film_stages(t, as_of),
-        "step_height": step_stages(t, workbooks.step_height(t.sheet_cells, t.lot_master, as_of)[1], as_of),
-        "iv_leakage": probe_stages(t, as_of),
-    }
-    parts = [_counts(job, stages[job], rows) for job, rows in job_outputs(t, as_of).items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out.select("job", F.lit(str(as_of)).alias("run"), 
-                      F.when(F.col("stage") == "kept", "passed").otherwise(F.col("stage")).alias("stage"), "rows")
+    """The steps of each ingestion job in one run, in order, with the rows before and after each.
+
+    The first step of a job is ``read``; the rows after its last one are those it publishes.
+    """
+    rows = [(x.job, str(as_of), k, *stage) for x in run_counts(Tables(spark, base_dir), as_of) for k, stage in enumerate(x.rows(), 1)]
+    return spark.createDataFrame(rows, COUNT_SCHEMA)

@@ -13,6 +13,7 @@ from lotline.functions import (
     trim_ws,
 )
 from lotline.operators.aggregate import batch_summary, latest_per_key
+from lotline.operators.counting import UNCOUNTED, Uncounted
 from lotline.operators.enrich import enrich_lots, unmatched_lots
 from lotline.operators.validate import cast_fields, coerce_numeric, recent_condition
 from lotline.plans.serials import SCRIBE_NUMBERS, with_scribe_time
@@ -65,23 +66,24 @@ def monthly_batch(scribe: DataFrame, as_of=AS_OF) -> DataFrame:
                     *SCRIBE_NUMBERS, "src_path", "record_no")
 
 
-def scribe_records(scribe: DataFrame, lots: DataFrame, cutoff) -> tuple[DataFrame, DataFrame, DataFrame]:
+def scribe_records(scribe: DataFrame, lots: DataFrame, cutoff,
+                   watch: Uncounted = UNCOUNTED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(documents, rejects, unmatched) of the scribe job since ``cutoff``.
 
     The serial is characters 5-9 of the trimmed lot; a numeric field that is
     not a plain number rejects the record; the last record per
     (serial, test_time) by (src_path, record_no) wins.
     """
-    t = typed_scribe(scribe)
-    t = (t.filter(F.col("test_time") >= F.lit(cutoff).cast("timestamp_ntz"))
-         .withColumn("lot", trim_ws("lot")).filter(F.col("lot").isNotNull())
-         .withColumn("serial", short_serial("lot")))
+    t = typed_scribe(watch(scribe, "read"))
+    t = watch(t.filter(F.col("test_time") >= F.lit(cutoff).cast("timestamp_ntz")), "before_mark")
+    t = t.withColumn("lot", trim_ws("lot")).filter(F.col("lot").isNotNull())
+    t = watch(t, "no_lot").withColumn("serial", short_serial("lot"))
     missing = unmatched_lots(t, lots).select("src_path", "record_no", "serial")
-    typed = cast_fields(enrich_lots(t, lots, require_lot9=True), SCRIBE_NUMBERS)
+    typed = cast_fields(watch(enrich_lots(t, lots, require_lot9=True), "unmatched_lot"), SCRIBE_NUMBERS)
     cols = ["serial", "test_time", "part_number", "lot9", "lot", "operator", "scriber",
             "cleaving", "needle_maker", *SCRIBE_NUMBERS, "src_path", "record_no"]
-    docs = latest_per_key(typed.filter("ok").select(*cols), ["serial", "test_time"], columns=cols,
-                          order=("src_path", "record_no"))
+    kept = watch(typed.filter("ok"), "rejected").select(*cols)
+    docs = watch(latest_per_key(kept, ["serial", "test_time"], columns=cols, order=("src_path", "record_no")), "replaced")
     out = docs.select(*cols[:-2], excel_day("test_time").alias("excel_day"),
                       F.col("record_no").alias("sort_number"), "src_path", "record_no")
     return out, typed.filter(~F.col("ok")), missing

@@ -22,6 +22,7 @@ from lotline.functions import (
     trim_ws,
 )
 from lotline.operators.aggregate import high_water_mark, latest_per_key
+from lotline.operators.counting import UNCOUNTED, Uncounted
 from lotline.operators.enrich import enrich_lots
 from lotline.operators.reshape import to_measurements
 from lotline.operators.validate import cast_fields, cutoff_time, retain_all_recent
@@ -56,7 +57,7 @@ def keyed_serial(df: DataFrame) -> DataFrame:
     return df.filter(~is_blank("serial")).withColumn("serial", trim_ws("serial"))
 
 
-def bar_thickness(sputter: DataFrame, lots: DataFrame, mark) -> tuple[DataFrame, DataFrame]:
+def bar_thickness(sputter: DataFrame, lots: DataFrame, mark, watch: Uncounted = UNCOUNTED) -> tuple[DataFrame, DataFrame]:
     """(documents, rejects) of the bar-thickness job since ``mark`` (inclusive;
     None publishes every row).
 
@@ -64,17 +65,18 @@ def bar_thickness(sputter: DataFrame, lots: DataFrame, mark) -> tuple[DataFrame,
     a thickness that is not a plain number rejects the row. One document per
     (serial, start_time): the last row by (src_path, src_row) wins.
     """
+    sputter = watch(sputter, "read")
     if mark is not None:
         sputter = sputter.filter(F.col("start_time") >= F.lit(to_datetime(mark)).cast("timestamp_ntz"))
     else:
         sputter = sputter.filter(F.col("start_time").isNotNull())
-    recent = keyed_serial(sputter)
-    typed = typed_sputter(enrich_lots(recent, lots))
-    kept = typed.filter("ok")
+    recent = watch(keyed_serial(watch(sputter, "before_mark")), "blank_serial")
+    typed = typed_sputter(watch(enrich_lots(recent, lots), "unmatched_lot"))
+    kept = watch(typed.filter("ok"), "rejected")
     rejects = typed.filter(~F.col("ok"))
     cols = ["serial", "start_time", "part_number", "lot9", "operator",
             "site1", "site2", "site3", "site4", "site5", *THK, "src_path", "src_row"]
-    docs = latest_per_key(kept.select(*cols), ["serial", "start_time"], columns=cols)
+    docs = watch(latest_per_key(kept.select(*cols), ["serial", "start_time"], columns=cols), "replaced")
     out = docs.select(
         "serial", "start_time", "part_number", "lot9", trim_ws("operator").alias("operator"),
         "site1", "site2", "site3", "site4", "site5", *THK,
@@ -83,17 +85,18 @@ def bar_thickness(sputter: DataFrame, lots: DataFrame, mark) -> tuple[DataFrame,
     return out, rejects
 
 
-def afm_profile(afm: DataFrame, lots: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
+def afm_profile(afm: DataFrame, lots: DataFrame, cutoff, watch: Uncounted = UNCOUNTED) -> tuple[DataFrame, DataFrame]:
     """(documents, rejects) of the AFM job: process and measurement times must
     both reach the cutoff; part number and lot must both be known."""
     c = F.lit(to_datetime(cutoff)).cast("timestamp_ntz")
-    recent = keyed_serial(retain_all_recent(afm, ["start_time", "measured_time"], c))
-    typed = cast_fields(enrich_lots(recent, lots, require_lot9=True), AFM)
-    kept = typed.filter("ok")
+    recent = watch(retain_all_recent(watch(afm, "read"), ["start_time", "measured_time"], c), "before_mark")
+    known = enrich_lots(watch(keyed_serial(recent), "blank_serial"), lots, require_lot9=True)
+    typed = cast_fields(watch(known, "unmatched_lot"), AFM)
+    kept = watch(typed.filter("ok"), "rejected")
     rejects = typed.filter(~F.col("ok"))
     cols = ["serial", "start_time", "measured_time", "part_number", "lot9", "operator",
             "equipment", "verdict", *AFM, "src_path", "src_row"]
-    docs = latest_per_key(kept.select(*cols), ["serial", "start_time"], columns=cols)
+    docs = watch(latest_per_key(kept.select(*cols), ["serial", "start_time"], columns=cols), "replaced")
     out = docs.select(
         "serial", "start_time", "measured_time", "part_number", "lot9",
         trim_ws("operator").alias("operator"), trim_ws("equipment").alias("equipment"),

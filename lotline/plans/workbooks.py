@@ -24,6 +24,7 @@ from lotline.functions import (
     verdict,
 )
 from lotline.operators.aggregate import latest_per_key
+from lotline.operators.counting import UNCOUNTED, Uncounted
 from lotline.operators.enrich import enrich_lots
 from lotline.operators.sheets import (
     detect_header,
@@ -85,18 +86,17 @@ def film_records(cells: DataFrame, base: str = "THK") -> tuple[DataFrame, DataFr
     return plain.unionByName(with_ri), skipped
 
 
-def film_batch(cells: DataFrame, as_of=AS_OF, days: int = 30) -> DataFrame:
+def film_batch(cells: DataFrame, as_of=AS_OF, days: int = 30, watch: Uncounted = UNCOUNTED) -> DataFrame:
     """Recent film thickness records with numeric thickness (and index)."""
     recs, _ = film_records(cells)
     mesa = file_name(F.col("path")).contains("MESA")
-    t = recs.withColumns({
+    t = watch(recs, "read").withColumns({
         "test_time": parse_time("time", ISO_SECONDS, trim=False),
         "thickness_value": plain_number("thickness"),
         "ri_value": plain_number("refractive_index"),
     })
-    t = t.filter(recent_condition("test_time", as_of, days=days)
-                 & F.col("thickness_value").isNotNull()
-                 & (~mesa | F.col("ri_value").isNotNull()))
+    t = watch(t.filter(recent_condition("test_time", as_of, days=days)), "too_old")
+    t = watch(t.filter(F.col("thickness_value").isNotNull() & (~mesa | F.col("ri_value").isNotNull())), "not_numeric")
     return t.select(F.col("path").alias("src_path"), F.col("col").cast("int").alias("col"), "sheet",
                     "serial", prefix_part("part").alias("part_number"), "site", "test_time",
                     F.col("thickness_value").alias("thickness"),
@@ -127,9 +127,10 @@ def step_records(cells: DataFrame, sheet: str = "data", header_row: int = 2,
     return head.join(fields, ["path", "col"], "left")
 
 
-def step_height(cells: DataFrame, lots: DataFrame, as_of=AS_OF, days: int = 31) -> tuple[DataFrame, DataFrame]:
+def step_height(cells: DataFrame, lots: DataFrame, as_of=AS_OF, days: int = 31,
+                watch: Uncounted = UNCOUNTED) -> tuple[DataFrame, DataFrame]:
     """(records, rejects): EA and LD result rows of recent step-height records."""
-    rec = step_records(cells)
+    rec = watch(step_records(cells), "read")
     t = rec.select(
         "path", "col",
         parse_time(F.get("h", 0), ISO_SECONDS, trim=False).alias("test_time"),
@@ -138,12 +139,12 @@ def step_height(cells: DataFrame, lots: DataFrame, as_of=AS_OF, days: int = 31)
         *[F.col(f"{m}.value").alias(m) for m in STEP_MEASURES],
         *[(number_failed(F.col(f"{m}.value")) | F.coalesce(F.col(f"{m}.kind") == "error", F.lit(False)))
           .alias(f"{m}_bad") for m in STEP_MEASURES])
-    t = t.filter(recent_condition("test_time", as_of, days=days))
-    t = enrich_lots(t, lots, keep=("part_number",))
+    t = watch(t.filter(recent_condition("test_time", as_of, days=days)), "too_old")
+    t = watch(enrich_lots(t, lots, keep=("part_number",)), "unmatched_lot")
     bad = F.array_compact(F.array(*[F.when(F.col(f"{m}_bad"), F.lit(m)) for m in STEP_MEASURES]))
     t = t.withColumn("failed", bad)
     rejects = t.filter(F.size("failed") > 0)
-    kept = t.filter(F.size("failed") == 0).withColumns({m: plain_number(m) for m in STEP_MEASURES})
+    kept = watch(t.filter(F.size("failed") == 0), "rejected").withColumns({m: plain_number(m) for m in STEP_MEASURES})
     variants = F.array(*[
         F.struct(F.lit(v).alias("variant"), F.col(f"Aa_{v}").alias("aa"), F.col(f"Ah_{v}").alias("ah"),
                  F.col(f"Dh_{v}").alias("dh"), F.col(f"V_{v}_Max").alias("v_max"))
@@ -153,9 +154,9 @@ def step_height(cells: DataFrame, lots: DataFrame, as_of=AS_OF, days: int = 31)
                        F.inline(variants))
     cols = ["serial", "test_time", "variant", "part_number", "wg_type", "aa", "ah", "dh", "v_max",
             "status", "sort_number", "src_path"]
-    out = latest_per_key(long.select(*cols), ["serial", "test_time", "variant"], columns=cols,
+    out = latest_per_key(watch(long, "split_variants").select(*cols), ["serial", "test_time", "variant"], columns=cols,
                          order=("src_path", "sort_number"))
-    return out, rejects
+    return watch(out, "replaced"), rejects
 
 
 # ---- probe (IV) leakage ----------------------------------------------------
@@ -183,12 +184,12 @@ def labelled_probes(files: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def iv_leakage(files: DataFrame, cells: DataFrame, lots: DataFrame, as_of=AS_OF,
-               max_age_days: int = 10) -> tuple[DataFrame, DataFrame]:
+               max_age_days: int = 10, watch: Uncounted = UNCOUNTED) -> tuple[DataFrame, DataFrame]:
     """(documents, malformed labels): the worst leakage per (file, serial, site)."""
     keep = probe_files(files, as_of, max_age_days)
-    parsed = labelled_probes(keep, cells)
+    parsed = watch(labelled_probes(keep, cells), "read")
     bad = parsed.filter(~F.coalesce(F.col("lbl.valid"), F.lit(False)))
-    good = parsed.filter(F.col("lbl.valid")).select(
+    good = watch(parsed.filter(F.col("lbl.valid")), "rejected").select(
         "path", "k", F.col("lbl.serial").alias("serial"), F.col("lbl.site").alias("site"),
         F.col("lbl.loc").alias("loc"), "volt",
         F.greatest("current_a", "current_b").alias("current"))
@@ -196,7 +197,7 @@ def iv_leakage(files: DataFrame, cells: DataFrame, lots: DataFrame, as_of=AS_OF,
              .agg(F.min_by(F.struct("loc", "volt", "current", "k"),
                            F.struct(F.col("current").isNull(), -F.col("current"), F.col("k"))).alias("w"))
              .select("path", "serial", "site", "w.loc", "w.volt", "w.current"))
-    docs = (enrich_lots(worst, lots, require_lot9=True)
+    docs = (watch(enrich_lots(watch(worst, "not_the_worst"), lots, require_lot9=True), "unmatched_lot")
             .join(probe_tools(cells), "path", "left")
             .join(keep, "path")
             .select(F.col("path").alias("src_path"), "serial", "site", "loc", "part_number", "lot9",

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from lotline.plans import coating, epitaxy, facet, files, particle, quality, scribe, serials, sputter, web, workbooks
+from lotline.plans import coating, epitaxy, facet, files, particle, scribe, serials, sputter, web, workbooks
 
 JOBS = [particle.particle_two_hour_peaks, particle.particle_monitor_batch, particle.time_parse_profile,
         sputter.bar_thickness_documents, sputter.afm_profile_documents, sputter.enrich_with_lots,
         scribe.scribe_documents, scribe.scribe_monthly_batch, facet.facet_thickness_batch, facet.csv_batch_export,
         coating.coating_run_batch, epitaxy.epitaxy_slot_batch, workbooks.film_thickness_batch,
         workbooks.step_height_documents, workbooks.iv_leakage_documents, serials.serial_history,
-        serials.unified_measurement_feed, serials.approx_distinct_serials_per_day, quality.job_quality_report,
+        serials.unified_measurement_feed, serials.approx_distinct_serials_per_day,
         files.newest_file_per_root, web.article_paragraphs, web.page_metadata, web.pick_html_response]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin",
