@@ -13,9 +13,9 @@ documents connected by links form a group.
 3. Where documents stay apart from the centre, all that were compared with it meet
    again on register values that the centre does not have. Two documents that are
    closer to each other than to the centre share such values.
-4. Pairs that share a bucket and are still unconnected are then all compared, so no
-   link between them is lost. This costs a comparison for each document outside a large
-   group with each of its members in the same bucket.
+4. Pairs that share a bucket and are still unconnected may yet be links. Such documents
+   differ from the centre in the same shingles, so they are found by a join on the rarest
+   of these differences, which loses none.
 5. A pair is linked only after its two bags are compared in full.
 """
 
@@ -37,6 +37,9 @@ THRESHOLD = 0.8
 #: Bands of registers: at a similarity of 0.8 a pair shares a band with a chance of 0.99998.
 BANDS, ROWS = 20, 4
 
+#: Documents apart from a centre that are compared with all others around it; more are found by their differences.
+FEW = 8
+
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -190,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = saved(_verified(pairs, bags), "links")
     again = _second_look(pairs, components(links), signed.join(weights, "id").select("id", "weight", "registers"))
     links = links.union(saved(_verified(again, bags), "links"))
-    rest = saved(_unconnected(shared.select("bucket", "id"), components(links), bags), "pairs")
+    rest = saved(_unconnected(pairs, components(links), bags), "pairs")
     links = links.union(saved(_verified(rest, bags), "links"))
 
     groups = components(links).toDF("first_id", "component")
@@ -223,17 +226,76 @@ def _second_look(pairs: DataFrame, groups: DataFrame, signed: DataFrame) -> Data
     return _apart(_with_centres(places), groups)
 
 
-def _unconnected(buckets: DataFrame, groups: DataFrame, bags: DataFrame) -> DataFrame:
-    """All pairs that share a bucket, that no chain of links connects, and whose sizes allow a link."""
-    sizes = bags.select("id", F.length("bag").alias("size"))
-    component = F.coalesce("component", "id").alias("component")
-    members = buckets.join(groups.toDF("id", "component"), "id", "left").select("bucket", "id", component).join(sizes, "id")
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = saved(members.join(mixed.select("bucket"), "bucket"), "mixed_buckets")
-    others = members.toDF("bucket", "b", "component_b", "size_b")
-    close = F.least("size", "size_b") / F.greatest("size", "size_b") >= THRESHOLD
-    pairs = members.join(others, "bucket").where(F.col("component") < F.col("component_b")).where(close)
-    return pairs.select(F.col("id").alias("a"), "b").distinct()
+def bag_differences(bag: bytes, centre: bytes) -> np.ndarray:
+    """Fingerprints of the shingle occurrences that only one of two packed bags has."""
+    values, which = np.unique(np.concatenate([np.frombuffer(x, np.uint32) for x in (bag, centre)]), return_inverse=True)
+    size = len(bag) // 4
+    here, there = (np.bincount(x, minlength=values.size) for x in (which[:size], which[size:]))
+    low, more = np.minimum(here, there), np.abs(here - there)
+    copy = np.repeat(low - np.cumsum(more) + more, more) + np.arange(more.sum())
+    side = np.repeat(here > there, more)
+    return mix(np.repeat(values, more).astype(np.uint64) << np.uint64(32) | copy.astype(np.uint64) << np.uint64(1) | side.astype(np.uint64))
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bags = zip(batch.column("bag_of_b"), batch.column("bag_of_a"), strict=True)
+        found = [bag_differences(x.as_buffer(), y.as_buffer()).view(np.int64) for x, y in bags]
+        ends = np.cumsum([0, *(x.size for x in found)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+        kept = [batch.column(x) for x in ("a", "b", "component", "outside", "size", "centre_size")]
+        yield pa.RecordBatch.from_arrays([*kept, lists], names=["a", "b", "component", "outside", "size", "centre_size", "differences"])
+
+
+def _unconnected(pairs: DataFrame, groups: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs around a common centre that no chain of links connects and that may still be links.
+
+    One of two such documents is outside the centre's component (``x``). Few of them are
+    compared with all documents around the centre. Many are found by their differences from
+    the centre: documents that overlap by 0.8 share some of these, and how many follows from
+    their sizes. So they meet on one of the rarest differences of each (prefix filtering).
+    """
+    sizes = bags.select("id", (F.length("bag") / 4).cast("bigint").alias("size"))
+    of = lambda name: groups.toDF(name, f"component_{name}")
+    around = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        "a", "b", F.coalesce("component_b", "b").alias("component"), (F.coalesce("component_b", "b") != F.coalesce("component_a", "a")).alias("outside")
+    )
+    mixed = around.groupBy("a").agg(F.count_if("outside").alias("apart")).where("apart > 0")
+    around = saved(
+        around.join(mixed, "a").join(sizes.withColumnRenamed("id", "b"), "b").join(sizes.toDF("a", "centre_size"), "a"), "around"
+    )
+    close = F.least("size", "size_y") / F.greatest("size", "size_y") >= THRESHOLD
+    needed = (F.col("component") != F.col("component_y")) & close & (~F.col("outside_y") | (F.col("b") < F.col("y")))
+    few = around.where(F.col("apart") <= FEW)
+    others = few.select("a", F.col("b").alias("y"), F.col("component").alias("component_y"), F.col("outside").alias("outside_y"), F.col("size").alias("size_y"))
+    compared = few.where("outside").join(others, "a").where(needed).select("b", "y")
+
+    kind = bags.schema["id"].dataType.simpleString()
+    many = around.where(F.col("apart") > FEW).join(bags.toDF("a", "bag_of_a"), "a").join(bags.toDF("b", "bag_of_b"), "b")
+    many = saved(
+        many.mapInArrow(_differences, f"a {kind}, b {kind}, component {kind}, outside boolean, size bigint, centre_size bigint, differences array<bigint>"),
+        "differences",
+    )
+    each = many.select("a", "b", F.explode("differences").alias("difference"))
+    known = each.groupBy("a", "difference").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = each.join(known, ["a", "difference"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "difference"))).alias("known"))
+    count = F.size("differences")
+    least = F.greatest(F.lit(1), F.ceil(count - F.col("size") / 4))
+    least_y = F.greatest(least, F.floor((9 * count - F.col("size") + F.col("centre_size")) / 18) + 1)
+    # differences that no other document has come first and meet nobody
+    own = count - F.size("known")
+    first = lambda t: F.slice("known", F.lit(1), F.greatest(F.lit(0), (count - t + 1 - own).cast("int")))
+    rows = saved(
+        many.join(ordered, ["a", "b"]).select("a", "b", "component", "outside", "size", first(least).alias("x_known"), first(least_y).alias("y_known")),
+        "rare_differences",
+    )
+    left = rows.where("outside").select("a", "b", "component", "outside", "size", F.explode("x_known.difference").alias("difference"))
+    right = rows.select(
+        "a", F.col("b").alias("y"), F.col("component").alias("component_y"), F.col("outside").alias("outside_y"), F.col("size").alias("size_y"),
+        F.explode("y_known.difference").alias("difference"),
+    )
+    met = left.join(right, ["a", "difference"]).where(needed).select("b", "y")
+    return compared.union(met).select(F.least("b", "y").alias("a"), F.greatest("b", "y").alias("b")).distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
