@@ -280,21 +280,31 @@ def _unconnected(pairs: DataFrame, groups: DataFrame, bags: DataFrame) -> DataFr
     known = each.groupBy("a", "difference").agg(F.count("*").alias("n")).where("n > 1")
     ordered = each.join(known, ["a", "difference"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "difference"))).alias("known"))
     count = F.size("differences")
+    # how many differences two linked documents share at least; more if both are apart from the centre
     least = F.greatest(F.lit(1), F.ceil(count - F.col("size") / 4))
     least_y = F.greatest(least, F.floor((9 * count - F.col("size") + F.col("centre_size")) / 18) + 1)
-    # differences that no other document has come first and meet nobody
-    own = count - F.size("known")
-    first = lambda t: F.slice("known", F.lit(1), F.greatest(F.lit(0), (count - t + 1 - own).cast("int")))
     rows = saved(
-        many.join(ordered, ["a", "b"]).select("a", "b", "component", "outside", "size", first(least).alias("x_known"), first(least_y).alias("y_known")),
+        many.join(ordered, ["a", "b"]).select("a", "b", "component", "outside", "size", count.alias("count"), least.alias("least"), least_y.alias("least_y"), "known"),
         "rare_differences",
     )
-    left = rows.where("outside").select("a", "b", "component", "outside", "size", F.explode("x_known.difference").alias("difference"))
-    right = rows.select(
-        "a", F.col("b").alias("y"), F.col("component").alias("component_y"), F.col("outside").alias("outside_y"), F.col("size").alias("size_y"),
-        F.explode("y_known.difference").alias("difference"),
-    )
-    met = left.join(right, ["a", "difference"]).where(needed).select("b", "y")
+
+    def rarest(rows: DataFrame, least: str, *names: str) -> DataFrame:
+        """The rarest differences of each document, with their places; those that no other document has come first and meet nobody."""
+        own = F.col("count") - F.size("known")
+        first = F.slice("known.difference", F.lit(1), F.greatest(F.lit(0), F.col("count") - F.col(least) + 1 - own).cast("int"))
+        placed = rows.select("a", F.struct("b", "component", "size", "count").alias(names[0]), own.alias("own"), F.posexplode(first).alias("at", "difference"))
+        return placed.select("a", "difference", names[0], (F.col("own") + F.col("at") + 1).alias(names[1]))
+
+    outside = rows.where("outside")
+    y = rarest(rows.where("not outside"), "least_y", "y", "y_at")
+    met = rarest(outside, "least", "x", "x_at").join(y, ["a", "difference"]).where("x.component <> y.component")
+    y = rarest(outside, "least_y", "y", "y_at")
+    met = met.union(rarest(outside, "least_y", "x", "x_at").join(y, ["a", "difference"]).where("x.component <> y.component and x.b < y.b"))
+    # what both share: the differences they met on, and at most as many as follow the last of these
+    shared = F.col("met") + F.least(F.col("x.count") - F.col("x_at"), F.col("y.count") - F.col("y_at"))
+    wanted = 9 * (F.col("x.count") + F.col("y.count")) - F.col("x.size") - F.col("y.size")
+    met = met.groupBy("a", "x", "y").agg(F.count("*").alias("met"), F.max("x_at").alias("x_at"), F.max("y_at").alias("y_at"))
+    met = met.where(18 * shared >= wanted).select("x.b", F.col("y.b").alias("y"))
     return compared.union(met).select(F.least("b", "y").alias("a"), F.greatest("b", "y").alias("b")).distinct()
 
 
