@@ -10,13 +10,10 @@ documents connected by links form a group.
    compared with its most central one, the one that shares the most buckets with
    others; of many variants of a text that is the least changed one. This connects most
    of a large group at the cost of one comparison for each document.
-3. Where documents stay apart from the centre, all that were compared with it meet
-   again on register values that the centre does not have. Two documents that are
-   closer to each other than to the centre share such values.
-4. Pairs that share a bucket and are still unconnected may yet be links. Such documents
+3. Pairs that share a bucket and are still unconnected may yet be links. Such documents
    differ from the centre in the same shingles, so they are found by a join on the rarest
    of these differences, which loses none.
-5. A pair is linked only after its two bags are compared in full.
+4. A pair is linked only after its two bags are compared in full.
 """
 
 from __future__ import annotations
@@ -191,8 +188,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     pairs = saved(_with_centres(shared.select(F.col("bucket").alias("place"), "id").join(weights, "id")), "pairs")
     links = saved(_verified(pairs, bags), "links")
-    again = _second_look(pairs, components(links), signed.join(weights, "id").select("id", "weight", "registers"))
-    links = links.union(saved(_verified(again, bags), "links"))
     rest = saved(_unconnected(pairs, components(links), bags), "pairs")
     links = links.union(saved(_verified(rest, bags), "links"))
 
@@ -209,23 +204,6 @@ def _with_centres(places: DataFrame) -> DataFrame:
     return places.join(centres, "place").where("id <> a").select("a", F.col("id").alias("b")).distinct()
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs that no chain of links connects."""
-    of_a, of_b = groups.toDF("a", "of_a"), groups.toDF("b", "of_b")
-    joined = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    return joined.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-
-def _second_look(pairs: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs among the documents around a centre, where some of them are still apart from it."""
-    around = pairs.join(_apart(pairs, groups).select("a").distinct(), "a", "left_semi")
-    of_centre = signed.select(F.col("id").alias("a"), F.col("registers").alias("of_a"))
-    around = around.join(of_centre, "a").join(signed.withColumnRenamed("id", "b"), "b")
-    other = F.filter(F.transform("registers", lambda x, i: F.when(x != F.col("of_a")[i], F.xxhash64("a", i, x))), lambda x: x.isNotNull())
-    places = around.select(F.explode(other).alias("place"), F.col("b").alias("id"), "weight")
-    return _apart(_with_centres(places), groups)
-
-
 def bag_differences(bag: bytes, centre: bytes) -> np.ndarray:
     """Fingerprints of the shingle occurrences that only one of two packed bags has."""
     values, which = np.unique(np.concatenate([np.frombuffer(x, np.uint32) for x in (bag, centre)]), return_inverse=True)
