@@ -49,22 +49,24 @@ def with_scribe_time(scribe: DataFrame, out: str, formats=SHEET_TIME_FORMATS, tr
     return with_time(scribe, out, F.concat(F.col("date"), F.lit(" "), F.col("time")), formats, trim)
 
 
-def serial_events(t: Tables) -> DataFrame:
+def serial_events(t: Tables, levels: bool = False) -> DataFrame:
     """(serial, operation, time, src_path, src_row) of every log, with the record's
     result as ``text`` and ``number``; blank serials and missing or unparsable
-    times are dropped."""
+    times are dropped. With ``levels``, ``text`` is what the bar was made or measured
+    with instead: its epitaxy batch or its tool (the facet check keeps its verdict)."""
+    of = lambda result, level: level if levels else result
     parts = [
-        _event(t.sputter_rows, "sputter", F.col("serial"), F.col("start_time"), text="thk_avg"),
-        _event(t.afm_rows, "afm", F.col("serial"), F.col("start_time"), text="verdict"),
+        _event(t.sputter_rows, "sputter", F.col("serial"), F.col("start_time"), text=of("thk_avg", "tool")),
+        _event(t.afm_rows, "afm", F.col("serial"), F.col("start_time"), text=of("verdict", "equipment")),
         _event(with_time(t.facet_rows, "ts", "meas_time"), "facet", F.col("serial"), F.col("ts"),
                text="verdict", number="result"),
         _event(with_scribe_time(t.scribe_rows, "ts"), "scribe", short_serial("lot"), F.col("ts"), "record_no",
-               text="peeling"),
+               text=of("peeling", "scriber")),
     ]
     coating = t.coating_rows.select(
-        "src_path", "src_row", "start_time", "reflectivity",
+        "src_path", "src_row", "start_time", "reflectivity", F.col("tool_no").cast("string").alias("tool"),
         F.explode(F.split("serials", "/", -1)).alias("piece"))
-    parts.append(_event(coating, "coating", first_token("piece"), F.col("start_time"), number="reflectivity"))
+    parts.append(_event(coating, "coating", first_token("piece"), F.col("start_time"), text=of(None, "tool"), number="reflectivity"))
     epi = with_time(t.epitaxy_rows, "run_ts", "run_time").select(
         "src_path", "src_row", "run_ts", "batch", F.explode(F.array("serial_a", "serial_b", "serial_c")).alias("slot"))
     parts.append(_event(epi, "epitaxy", cut_at("slot", "("), F.col("run_ts"), text="batch"))
