@@ -76,9 +76,9 @@ def sheet_list(cells: DataFrame) -> DataFrame:
 def sheet_version(sheet_col, base: str) -> F.Column:
     """Version of a sheet named ``base`` (0) or ``base (n)`` (n), else NULL."""
     name = trim_ws(sheet_col)
-    n = F.regexp_extract(name, rf"^{base} *\(([0-9]+)\)$", 1)
+    numbered = rf"^\Q{base}\E *\(([0-9]+)\)$"
     return (F.when(name == base, F.lit(0))
-            .when(name.rlike(rf"^{base} *\([0-9]+\)$"), n.try_cast("int")))
+            .when(name.rlike(numbered), F.regexp_extract(name, numbered, 1).try_cast("int")))
 
 
 def latest_sheet(cells: DataFrame, base: str) -> DataFrame:

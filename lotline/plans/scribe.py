@@ -9,6 +9,7 @@ from lotline.functions import (
     SLASH_MARK_FORMATS,
     excel_day,
     label_number,
+    plain_number,
     short_serial,
     trim_ws,
 )
@@ -32,6 +33,13 @@ def typed_scribe(scribe: DataFrame) -> DataFrame:
     return with_scribe_time(scribe, "test_time", ("yyyy/M/d H:m:s",), trim=False)
 
 
+def typed_export(scribe: DataFrame) -> DataFrame:
+    """Records as scanned from the exports with a time and numbers; what can't be typed is NULL."""
+    return typed_scribe(scribe).select(
+        "src_path", "record_no", "test_time", "operator", "scriber", "cleaving", "lot", "needle_maker",
+        *[plain_number(c).alias(c) for c in SCRIBE_NUMBERS], "mtime")
+
+
 def lot_fields(scribe: DataFrame) -> DataFrame:
     """Serial from the lot code and tool numbers from the scriber and cleaver labels."""
     return scribe.select("src_path", "record_no", "lot", short_serial("lot").alias("serial"),
