@@ -230,6 +230,14 @@ def test_scores_match_counts(docs, none, texts):
     assert scoring.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_class_probabilities_add_up_to_one():
+    pick = np.random.default_rng(0)
+    weights = pick.normal(size=(scoring.WEIGHTS, scoring.GROUP)).astype(np.float32)
+    active = np.repeat(pick.integers(0, scoring.FEATURES, (1, 4)), scoring.CLASSES, axis=0).astype(np.int32)
+    found = scoring.class_log_probability(weights, active, np.arange(scoring.CLASSES))
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_classes_learn_from_all_training_texts(docs, monkeypatch):
     learned, fit = [], scoring.fit_classes
     monkeypatch.setattr(scoring, "SAMPLE", 10)
