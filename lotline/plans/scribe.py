@@ -174,10 +174,11 @@ WHERE {" AND ".join(f"{c} IS NOT NULL" for c in SOURCE_COLUMNS)} AND tt IS NOT N
   AND {" AND ".join(f"{_d.plain(c)} IS NOT NULL" for c in SCRIBE_NUMBERS)}
 """
 
-SCRIBE_DOCUMENTS_SQL = f"""
-WITH m AS (SELECT coalesce((SELECT {_d.parse('mark', ('yyyy/M/d H:m:s', 'yyyy/M/d H:m'), do_trim=False)}
-                            FROM job_marks WHERE job = 'scribe_records'),
-                           TIMESTAMP '2026-12-17 00:00:00') AS cutoff),
+
+def scribe_documents_sql(since: str) -> str:
+    """The scribe documents from the time that the SQL expression ``since`` gives."""
+    return f"""
+WITH m AS (SELECT {since} AS cutoff),
 c AS (SELECT s.*, {_d.trim('s.lot')} AS tlot, substr({_d.trim('s.lot')}, 5, 5) AS key_serial
       FROM {_ST} s, m WHERE s.tt >= m.cutoff AND s.lot IS NOT NULL),
 j AS (SELECT c.*, l.part_number, l.lot9 FROM c JOIN lot_master l ON c.key_serial = l.serial
@@ -190,6 +191,11 @@ SELECT key_serial AS serial, tt AS test_time, part_number, lot9, tlot AS lot, op
 FROM r WHERE rn = 1
 """
 
+
+SCRIBE_DOCUMENTS_SQL = scribe_documents_sql(f"""coalesce((SELECT {_d.parse('mark', ('yyyy/M/d H:m:s', 'yyyy/M/d H:m'), do_trim=False)}
+    FROM job_marks WHERE job = 'scribe_records'),
+    TIMESTAMP '2026-12-17 00:00:00')""")
+
 SCRIBE_UNMATCHED_RECORDS_SQL = f"""
 WITH m AS (SELECT coalesce((SELECT {_d.parse('mark', ('yyyy/M/d H:m:s', 'yyyy/M/d H:m'), do_trim=False)}
                             FROM job_marks WHERE job = 'scribe_records'),

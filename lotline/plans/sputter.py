@@ -227,11 +227,13 @@ FROM sputter_rows s JOIN lot_master l ON {_d.trim('s.serial')} = l.serial
 WHERE l.part_number IS NOT NULL
 """
 
-BAR_THICKNESS_DOCUMENTS_SQL = f"""
+def bar_thickness_sql(since: str) -> str:
+    """The bar-thickness documents from the time that the SQL expression ``since`` gives."""
+    return f"""
 WITH c AS (
   SELECT s.*, {_d.trim('s.serial')} AS key_serial, l.part_number, l.lot9
   FROM sputter_rows s JOIN lot_master l ON {_d.trim('s.serial')} = l.serial
-  WHERE s.start_time >= {_mark_sql('bar_thickness', "'2026-12-02 00:00:00'")}
+  WHERE s.start_time >= {since}
     AND NOT {_d.blank('s.serial')} AND l.part_number IS NOT NULL AND NOT ({_fails(THK)})),
 r AS (SELECT *, row_number() OVER (PARTITION BY key_serial, start_time
                                    ORDER BY src_path DESC, src_row DESC) AS rn FROM c)
@@ -241,8 +243,14 @@ SELECT key_serial AS serial, start_time, part_number, lot9, {_d.trim('operator')
 FROM r WHERE rn = 1
 """
 
-AFM_PROFILE_DOCUMENTS_SQL = f"""
-WITH m AS (SELECT {_mark_sql('afm_profile', "'2026-12-22 00:00:00'")} AS cutoff),
+
+BAR_THICKNESS_DOCUMENTS_SQL = bar_thickness_sql(_mark_sql("bar_thickness", "'2026-12-02 00:00:00'"))
+
+
+def afm_profile_sql(since: str) -> str:
+    """The AFM documents whose times both reach what the SQL expression ``since`` gives."""
+    return f"""
+WITH m AS (SELECT {since} AS cutoff),
 c AS (
   SELECT a.*, {_d.trim('a.serial')} AS key_serial, l.part_number, l.lot9
   FROM afm_rows a JOIN lot_master l ON {_d.trim('a.serial')} = l.serial, m
@@ -257,6 +265,9 @@ SELECT key_serial AS serial, start_time, measured_time, part_number, lot9, {_d.t
 FROM r WHERE rn = 1
 """
 
+
+AFM_PROFILE_DOCUMENTS_SQL = afm_profile_sql(_mark_sql("afm_profile", "'2026-12-22 00:00:00'"))
+
 LATEST_PER_DOCUMENT_SQL = f"""
 WITH c AS (SELECT {_d.trim('serial')} AS serial, start_time, src_path, src_row FROM sputter_rows
            WHERE NOT {_d.blank('serial')} AND start_time IS NOT NULL)
