@@ -3,13 +3,15 @@
 The words of all licence templates form one generalised suffix automaton. Streaming
 a text through it gives, at every word, the longest run up to there that occurs in
 some template. Runs that are long enough are chained, in the order of the template,
-into spans; a template that is covered well enough gives its label. Short phrases
+into spans; a template that is covered well enough, with the words that tell it from
+others, gives its label. Short phrases
 that name a licence by themselves count wherever they stand in full.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,21 +24,63 @@ from lotline.llm.words import slices, split_words
 
 #: Phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Typical sentences of licence notices and texts.
+#: Sentences of licence notices and texts. Words in brackets tell a licence from others and must stand unbroken.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2",
     "you may not use this file except in compliance with the license": "apache-2",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "either version 3 of the license or at your option any later version": "gpl-3",
-    "this work is licensed under the gnu general public license version 2": "gpl-2",
-    "subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
-    "licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "[provided that the above copyright notice] and this permission notice appear in all copies": "isc",
+    "in no event will the authors be held liable for any damages arising from the use of this software "
+    "[permission is granted to anyone to use this software]": "zlib",
+    "subject to the terms of the [mozilla public license v 2 0]": "mpl-2",
+    "distributed under the [boost software license version 1 0]": "bsl-1",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
+#: Licences known by a name and a version, with the words of both.
+VERSIONED = {
+    "gpl-2": ("gnu general public license", "2"),
+    "gpl-3": ("gnu general public license", "3"),
+    "lgpl-2.1": ("gnu lesser general public license", "2 1"),
+    "lgpl-3": ("gnu lesser general public license", "3"),
+    "agpl-3": ("gnu affero general public license", "3"),
+    "epl-1": ("eclipse public license", "1 0"),
+    "epl-2": ("eclipse public license", "2 0"),
+    "mpl-2": ("mozilla public license", "2 0"),
+}
+#: Conditions of the Creative Commons licences, as their names and their labels put them.
+CONDITIONS = {
+    "": "", "noncommercial": "-nc", "sharealike": "-sa", "noderivatives": "-nd",
+    "noncommercial sharealike": "-nc-sa", "noncommercial noderivatives": "-nc-nd",
+}
+CC_VERSIONS = ("2 0", "2 5", "3 0", "4 0")
+#: Labels by the short names that follow ``SPDX-License-Identifier``.
+IDENTIFIERS = {
+    "mit": "mit", "apache 2 0": "apache-2", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "isc": "isc", "zlib": "zlib",
+    "gpl 2 0": "gpl-2", "gpl 3 0": "gpl-3", "lgpl 2 1": "lgpl-2.1", "lgpl 3 0": "lgpl-3", "agpl 3 0": "agpl-3",
+    "mpl 2 0": "mpl-2", "epl 1 0": "epl-1", "epl 2 0": "epl-2", "bsl 1 0": "bsl-1", "unlicense": "unlicense",
+}
+
+
+def standard_notices() -> dict[str, str]:
+    """All templates with their labels: the sentences above, and those that follow from names and versions."""
+    found = dict(NOTICES)
+    for label, (name, version) in VERSIONED.items():
+        for form in ("version ", "v ", "v", ""):
+            found[f"[{name} {form}{version}]"] = label
+        found[
+            f"under the terms of the [{name}] as published by the free software foundation "
+            f"[either version {version} of the license] or at your option any later version"
+        ] = label
+    for words, short in CONDITIONS.items():
+        for version in CC_VERSIONS:
+            found[f"[creative commons {' '.join(['attribution', *words.split()])} {version}]"] = f"cc-by{short}"
+            found[f"[spdx license identifier cc by {' '.join([*short.split('-')[1:], version])}]"] = f"cc-by{short}"
+    return found | {f"[spdx license identifier {name}]": label for name, label in IDENTIFIERS.items()}
+
+
 #: Words of the shortest run that counts, the largest gap within a span, and the share of a template it must cover.
 LEAST_RUN, GAP, COVERED = 3, 4, 0.8
 
@@ -66,10 +110,12 @@ class SuffixAutomaton:
         by_size = sorted(range(1, len(self.size)), key=self.size.__getitem__)
         for state in reversed(by_size):
             self.ends[self.link[state]] |= self.ends[state]
-        #: For each state, the places where its runs or their suffixes end, with the longest such run.
+        #: For each state, the places where its runs or their suffixes end, with the longest such run,
+        #: if that is long enough to count.
         self.places: list[dict[tuple[int, int], int]] = [{} for _ in self.size]
         for state in by_size:
-            self.places[state] = self.places[self.link[state]] | dict.fromkeys(self.ends[state], self.size[state])
+            if self.size[state] >= LEAST_RUN:
+                self.places[state] = self.places[self.link[state]] | dict.fromkeys(self.ends[state], self.size[state])
 
     def _state(self, size: int, link: int, following: dict[int, int]) -> int:
         self.next.append(following)
@@ -113,16 +159,45 @@ class SuffixAutomaton:
             yield size, state
 
 
+def _bracketed(template: str) -> Iterator[tuple[int, int]]:
+    """The first word of each stretch in brackets, and the word after it."""
+    at = 0
+    for i, part in enumerate(re.split(r"[\[\]]", template)):
+        end = at + len(part.split())
+        if i % 2:
+            yield at, end
+        at = end
+
+
 class Templates:
     """The automaton of some phrases and notices, ready to scan texts."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, str] | None = None):
+        notices = standard_notices() if notices is None else notices
         self.labels = [*phrases.values(), *notices.values()]
         self.phrases = len(phrases)
         split = split_words(pa.array([x.encode() for x in (*phrases, *notices)], pa.large_binary()))
         self.vocabulary, ids = np.unique(split.hash, return_inverse=True)
         self.templates = [ids[a:b].tolist() for a, b in zip(split.first[:-1], split.first[1:], strict=True)]
+        #: For each template, the stretches of words that must stand unbroken.
+        self.deciding = [list(_bracketed(x)) for x in (*phrases, *notices)]
         self.automaton = SuffixAutomaton(self.templates)
+        self.triples = np.unique(np.concatenate([self._triples(np.array(x)) for x in self.templates]))
+
+    def _triples(self, ids: np.ndarray) -> np.ndarray:
+        """One number for every three known words in a row, -1 if one is unknown."""
+        a, b, c = ids[:-2], ids[1:-1], ids[2:]
+        size = self.vocabulary.size
+        return np.where((a >= 0) & (b >= 0) & (c >= 0), (a * size + b) * size + c, -1)
+
+    def in_runs(self, ids: np.ndarray) -> np.ndarray:
+        """Whether each word belongs to three in a row that occur in some template."""
+        inside = np.zeros(ids.size, bool)
+        if ids.size >= LEAST_RUN:
+            first = np.flatnonzero(np.isin(self._triples(ids), self.triples))
+            for k in range(LEAST_RUN):
+                inside[first + k] = True
+        return inside
 
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word in the templates' vocabulary, or -1."""
@@ -131,19 +206,17 @@ class Templates:
 
     def spans(self, words: list[int], start: int = 0) -> Iterator[Span]:
         """The spans in a stretch of known words that begins at word ``start``."""
-        found = list(self.automaton.statistics(words))
         runs: dict[int, list[tuple[int, int, int]]] = {}
-        for i, (size, state) in enumerate(found):
-            if size < LEAST_RUN:
-                continue
-            last = i + 1 == len(found) or found[i + 1][0] != size + 1  # no longer run holds this one
-            for (k, end), most in self.automaton.places[state].items():
-                length = min(size, most)
+        before: dict[tuple[int, int], int] = {}
+        for i, (size, state) in enumerate([*self.automaton.statistics(words), (0, 0)]):
+            now = {place: min(size, most) for place, most in self.automaton.places[state].items()} if size >= LEAST_RUN else {}
+            for (k, end), length in before.items():
                 if k < self.phrases:
                     if end == len(self.templates[k]) == length:
-                        yield Span(start + i + 1 - end, start + i + 1, self.labels[k], 1.0, True)
-                elif length >= LEAST_RUN and (last or end == len(self.templates[k])):
-                    runs.setdefault(k, []).append((i + 1 - length, end - length, length))
+                        yield Span(start + i - end, start + i, self.labels[k], 1.0, True)
+                elif (k, end + 1) not in now:  # the text leaves the template here
+                    runs.setdefault(k, []).append((i - length, end - length, length))
+            before = now
         for k, parts in runs.items():
             yield from self._chain(k, parts, start)
 
@@ -155,11 +228,13 @@ class Templates:
                 overlap = max(0, chain["end"] - at, chain["of"] - of)
                 if overlap < length and at - chain["end"] <= GAP and of - chain["of"] <= GAP:
                     chain.update(end=at + length, of=of + length, words=chain["words"] + length - overlap)
+                    chain["runs"].append((of, of + length))
                     break
             else:
-                chains.append({"start": at, "end": at + length, "of": of + length, "words": length})
+                chains.append({"start": at, "end": at + length, "of": of + length, "words": length, "runs": [(of, of + length)]})
         for chain in chains:
-            if chain["words"] >= COVERED * size:
+            decided = all(any(a <= begin and end <= b for a, b in chain["runs"]) for begin, end in self.deciding[k])
+            if decided and chain["words"] >= COVERED * size:
                 yield Span(start + chain["start"], start + chain["end"], self.labels[k], min(1.0, chain["words"] / size), False)
 
 
@@ -172,17 +247,15 @@ def find_spans(texts: pa.Array, templates: Templates) -> tuple[np.ndarray, list[
     """The number of words of each text and its licence spans.
 
     A stretch may hold foreign words up to the allowed gap; only stretches with
-    enough known words in a row go through the automaton.
+    three words in a row of some template go through the automaton.
     """
     words = split_words(texts)
     ids = templates.word_ids(words.hash)
-    known = np.concatenate([[False], ids >= 0, [False]])
+    known = np.concatenate([[False], templates.in_runs(ids), [False]])
     edges = np.flatnonzero(known[1:] != known[:-1])
     begin, end = edges[::2], edges[1::2]
     bounds = words.first
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
-    long = end - begin >= LEAST_RUN
-    begin, end = begin[long], end[long]
     if begin.size:
         apart = np.flatnonzero(begin[1:] - end[:-1] > GAP) + 1
         begin, end = begin[np.concatenate([[0], apart])], end[np.concatenate([apart - 1, [begin.size - 1]])]

@@ -14,6 +14,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -332,6 +333,37 @@ def test_licenses_match_phrases(spark, docs, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+    "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+
+
+@pytest.mark.parametrize("label, notice", [
+    ("gpl-2", GNU.format("", "2")),
+    ("gpl-3", GNU.format("", "3")),
+    ("lgpl-2.1", GNU.format("Lesser ", "2.1")),
+    ("lgpl-3", GNU.format("Lesser ", "3")),
+    ("agpl-3", GNU.format("Affero ", "3")),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed"),
+    ("epl-2", "made available under the terms of the Eclipse Public License v2.0 which is available at"),
+    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
+    ("", "You can use this program under the terms of the license as published by the authors of the software, in any later version."),
+])
+def test_a_notice_has_only_its_own_label(label, notice):
+    texts = pa.array([b"", f"some words {notice} and more".encode(), b"of the gnu"], pa.large_binary())
+    _, spans = licenses.find_spans(texts, licenses.Templates())
+    assert [sorted({x.label for x in found}) for found in spans] == [[], [label] if label else [], []]
+
+
 def test_changed_questions_are_found(spark, docs, none):
     question = "A train leaves Dover with 12 wagons and later Dover gets 12 more wagons from every village along the old coast road"
     changed = question.replace("Dover", "Calais").replace("12", "31")
