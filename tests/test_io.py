@@ -11,6 +11,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from lotline.plans.publish import document_files
 from lotline.sinks.files import write_documents, write_line_files
 from lotline.sinks.state import MarkStore, append_new_rows, merge_into_table, read_keyed_table
 from lotline.sources.csvscan import scan_csv
@@ -183,3 +184,15 @@ def test_append_new_rows_is_idempotent(spark):
     append_new_rows(df, table, ["stage", "src_path", "src_row"], ["stage"])
     append_new_rows(df, table, ["stage", "src_path", "src_row"], ["stage"])
     assert spark.read.parquet(table).count() == 2
+
+
+def test_written_documents_are_listed_by_a_task(spark):
+    """However many documents a folder holds, their list does not reach the driver."""
+    out = scratch()
+    docs = spark.createDataFrame([(f"a,b={i}.xml", f"<x>é{i}</x>") for i in range(300)], "name string, xml string")
+    write_documents(docs, out)
+    with open(os.path.join(out, ".hidden"), "w") as fh:
+        fh.write("not a document")
+    back = document_files(spark, out)
+    assert {(r["name"], r["xml"], r["length"]) for r in back.collect()} == {(r[0], r[1], len(r[1].encode())) for r in docs.collect()}
+    assert back.inputFiles() == []
