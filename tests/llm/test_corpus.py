@@ -247,8 +247,15 @@ def test_classes_learn_from_all_training_texts(docs, monkeypatch):
     assert learned == [docs.where("doc_id > 9").count()]
 
 
-def test_thresholds_cover_all_trusted_texts(docs, monkeypatch):
-    monkeypatch.setattr(quality, "SAMPLE", 12)
+def test_quality_learns_from_all_trusted_texts(spark, monkeypatch):
+    learned, fit = [], quality.fit_model
+    monkeypatch.setattr(quality, "fit_model", lambda texts: learned.append(texts.count()) or fit(texts))
+    docs = spark.range(25_000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang")
+    assert quality.text_quality(docs, docs.select("doc_id")).count() == 25_000
+    assert learned == [25_000]
+
+
+def test_thresholds_cover_all_trusted_texts(docs):
     trusted = docs.where("doc_id >= 14").select("doc_id")
     found = [r for r in quality.text_quality(docs, trusted).collect() if r.doc_id >= 14]
     for lang in ("en", "de"):
