@@ -60,10 +60,10 @@ def append_new(batch: DataFrame, table: str, keys, file_col: str = "src_path",
                buckets: int = BUCKETS) -> None:
     """Append the rows of ``batch`` whose key, which holds the file, the table does not have yet."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(list(keys)).withColumns(
-        {"month": month_of(file_col), "bucket": bucket_of(file_col, buckets)})
+    placed = batch.withColumns({"month": month_of(file_col), "bucket": bucket_of(file_col, buckets)})
+    rows = placed.dropDuplicates(list(keys))
     if _table_exists(spark, table):
-        rows = rows.join(stored_keys(spark.read.parquet(table), rows, keys), list(keys), "left_anti")
+        rows = rows.join(stored_keys(spark.read.parquet(table), placed, keys), list(keys), "left_anti")
     rows.write.mode("append").partitionBy("month", "bucket").parquet(table)
 
 
