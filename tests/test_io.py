@@ -11,10 +11,12 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from lotline.plans import jobs, logbooks
 from lotline.plans.publish import document_files
 from lotline.sinks.files import write_documents, write_line_files
 from lotline.sinks.state import MarkStore, append_new_rows, merge_into_table, read_keyed_table
 from lotline.sources.csvscan import scan_csv
+from lotline.sources.tables import Tables
 from lotline.sources.workbook import read_workbooks, split_unreadable
 from lotline.streaming import ingest, peaks
 
@@ -196,3 +198,27 @@ def test_written_documents_are_listed_by_a_task(spark):
     back = document_files(spark, out)
     assert {(r["name"], r["xml"], r["length"]) for r in back.collect()} == {(r[0], r[1], len(r[1].encode())) for r in docs.collect()}
     assert back.inputFiles() == []
+
+
+def test_log_workbooks_are_decoded_once(spark, monkeypatch):
+    root, decoded = scratch(), spark.sparkContext.accumulator(0)
+    for log in logbooks.LOG_FIELDS:
+        os.makedirs(f"{root}/{log}")
+        with open(f"{root}/{log}/a.xlsx", "wb") as fh:
+            fh.write(small_workbook())
+
+    def counted(session, share):
+        def count(batches):
+            for batch in batches:
+                decoded.add(batch.num_rows)
+                yield batch
+
+        cells = read_workbooks(session, share)
+        return cells.mapInArrow(count, cells.schema)
+
+    monkeypatch.setattr(jobs, "read_workbooks", counted)
+    for job in ("bar_thickness", "afm_profile", "coating_runs", "epitaxy_slots", "facet_thickness"):
+        monkeypatch.setattr(jobs, f"run_{job}", lambda *_: None)
+    monkeypatch.setattr(logbooks, "log_results", lambda *_: None)
+    jobs.run_log_workbooks(Tables(spark, root), f"{root}/out", "2027-01-01 00:00:00", root)
+    assert decoded.value == 5 * read_workbooks(spark, f"{root}/afm_rows").count()
