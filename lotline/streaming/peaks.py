@@ -15,28 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.functions import SHEET_TIME_FORMATS, bucket_start, parse_time, ts_lit
+from lotline.functions import SHEET_TIME_FORMATS, bucket_start, ts_lit, with_time
 
 EPOCH = "1970-01-01 00:00:00"
 
 
 def as_instant(ts) -> F.Column:
-    """A naive time as the instant with the same UTC wall clock."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), F.col(ts)))
+    """A naive time as the instant with the same UTC wall clock; a missing one as 1970-01-01."""
+    return F.timestamp_micros(F.coalesce(F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), F.col(ts)), F.lit(0)))
 
 
 def bucket_peaks(stream: DataFrame, minutes: int = 120, lateness: str = "2 days") -> DataFrame:
     """Streaming bucket peaks: largest ch1_data, ties to the earliest time,
     then the smallest (src_path, src_row)."""
-    t = (stream.withColumn("time", parse_time("res_time", SHEET_TIME_FORMATS))
-         .filter(F.col("time").isNotNull())
+    t = (with_time(stream, "time", "res_time", SHEET_TIME_FORMATS)
          .withColumn("event_time", as_instant("time"))
          .withWatermark("event_time", lateness))
-    # Every timed row moves the watermark; rows without a point or a channel-1
-    # value get no ordering, so min_by skips them, and a group with no
-    # candidate is dropped after the aggregate. (Filtering them out first
-    # would be pushed below the watermark and hide them from it.)
-    competes = F.col("pt_name").isNotNull() & F.col("ch1_data").isNotNull()
+    # Every timed row moves the watermark; rows without a time, a point or a
+    # channel-1 value get no ordering, so min_by skips them, and a group with no
+    # candidate is dropped after the aggregate. (Filtering them out first would
+    # parse each time twice, or be pushed below the watermark and hide them from it.)
+    competes = F.col("time").isNotNull() & F.col("pt_name").isNotNull() & F.col("ch1_data").isNotNull()
     order = F.when(competes, F.struct(-F.col("ch1_data"), F.col("time"), F.col("src_path"), F.col("src_row")))
     best = F.min_by(F.struct("time", "ch1_data", "src_path", "src_row"), order)
     agg = (t.groupBy("pt_name", F.window("event_time", f"{minutes} minutes").alias("w"))
