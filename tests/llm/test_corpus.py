@@ -255,6 +255,17 @@ def test_quality_learns_from_all_trusted_texts(spark, monkeypatch):
     assert learned == [25_000]
 
 
+@pytest.mark.parametrize("slots", [1 << 15, quality.SLOTS])
+def test_few_trusted_texts_are_joined_by_id(spark, monkeypatch, slots):
+    monkeypatch.setattr(quality, "SLOTS", slots)
+    rows = spark.range(20_000).selectExpr("if(id % 100 = 7, null, id div 2) as id", "concat('text ', id) as text")
+    ids = spark.range(0, 20_000, 3).toDF("id")
+    alone, mixed = ([r.text for r in part.collect()] for part in quality.trusted_texts(rows, ids))
+    assert sorted(alone + mixed) == sorted(r.text for r in rows.join(ids, "id").collect())
+    assert len(mixed) < (0.3 if slots == 1 << 15 else 0.01) * len(alone + mixed)
+    assert mixed or slots > 1 << 15
+
+
 def test_thresholds_cover_all_trusted_texts(docs):
     trusted = docs.where("doc_id >= 14").select("doc_id")
     found = [r for r in quality.text_quality(docs, trusted).collect() if r.doc_id >= 14]
