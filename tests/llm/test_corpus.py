@@ -239,6 +239,28 @@ def test_class_probabilities_add_up_to_one():
     assert np.exp(found).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_steps_add_up_the_slopes_of_every_choice():
+    pick = np.random.default_rng(0)
+    active, kinds = pick.integers(0, 50, (900, 4)).astype(np.int32), pick.integers(0, scoring.CLASSES, 900)
+    weights = np.asfortranarray(pick.normal(size=(scoring.WEIGHTS, scoring.GROUP)).astype(np.float32))
+    rows, truth = scoring.choices(active, kinds)
+    slopes = np.exp(scoring.log_probabilities(weights, rows)).T - np.eye(scoring.GROUP)[truth]
+    sums = np.zeros(weights.shape)
+    for row in rows:
+        np.add.at(sums, row, slopes)
+    expected = weights - scoring.RATE * sums / np.sqrt(1 + sums**2)
+    scoring.gradient_steps(weights, np.ones_like(weights), active, kinds)
+    assert np.allclose(weights, expected, atol=1e-4)
+
+
+def test_frequent_words_are_found_by_their_leading_bits():
+    hashes = np.random.default_rng(0).integers(0, 1 << 64, 5000, np.uint64)
+    hashes[:50] = np.arange(50, dtype=np.uint64) + np.uint64(1 << 63)
+    words = np.concatenate([hashes, hashes + np.uint64(1), np.array([0, (1 << 64) - 1], np.uint64)])
+    found = scoring.Vocabulary.of(hashes, np.zeros(5000, int))
+    assert (found.places(words) == np.searchsorted(np.sort(hashes), words)).all()
+
+
 def test_classes_learn_from_all_training_texts(docs, monkeypatch):
     learned, fit = [], scoring.fit_classes
     monkeypatch.setattr(scoring, "SAMPLE", 10)
